@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    Counting stops after ``max_rows + 1`` rows, so the check itself is cheap.
-    A larger side is returned unmarked and joined by shuffle (AQE may still
-    switch to a broadcast at run time from measured sizes).
+    Counting stops after ``max_rows + 1`` rows, so the check itself is cheap,
+    and its answer is remembered per logical plan for the session. A larger
+    side is returned unmarked and joined by shuffle (adaptive execution may
+    still switch to a broadcast at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_checked) > 10_000:
+            _checked.clear()
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def check_no_overlap(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
