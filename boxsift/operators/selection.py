@@ -40,10 +40,17 @@ def normalize_mode(mode: str) -> str:
 
 
 def request_frame(spark: SparkSession, categories: Sequence[str | None]) -> DataFrame:
-    """The category request as rows ``(pos, Category)``, pos being 0-based."""
-    schema = T.StructType([T.StructField("pos", T.IntegerType(), False),
-                           T.StructField("Category", T.StringType(), True)])
-    return spark.createDataFrame([(i, c) for i, c in enumerate(categories)], schema)
+    """The category request as rows ``(pos, Category)``, pos being 0-based.
+
+    Built from literals, so it plans as a local relation in the JVM.
+    """
+    rows = [F.struct(F.lit(i).cast("int").alias("pos"), F.lit(c).cast("string").alias("Category"))
+            for i, c in enumerate(categories)]
+    if not rows:
+        schema = T.StructType([T.StructField("pos", T.IntegerType(), False),
+                               T.StructField("Category", T.StringType(), True)])
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def dictionary(labels: DataFrame) -> DataFrame:
