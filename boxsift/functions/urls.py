@@ -35,9 +35,8 @@ def is_valid_file_name(name: str | Column) -> Column:
 
 
 def host(url: str | Column) -> Column:
-    """Text between '://' and the next '/', '?' or '#', lower-cased."""
-    after_scheme = F.substring_index(_col(url), "://", -1)
-    return F.lower(F.regexp_extract(after_scheme, r"^([^/?#]*)", 1))
+    """Text between the first '://' and the next '/', '?' or '#', lower-cased ('' without '://')."""
+    return F.lower(F.regexp_extract(_col(url), r"://([^/?#]*)", 1))
 
 
 def status_class(status: str | Column) -> Column:

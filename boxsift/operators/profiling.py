@@ -25,22 +25,26 @@ def category_boxes(labels: DataFrame, boxes: DataFrame, cols: list[str] | None =
 
 
 def category_coverage(labels: DataFrame, boxes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per display name: labels, boxes, images, catalogued images, distinct URLs."""
+    """Per display name: labels, boxes, images, catalogued images, distinct URLs.
+
+    The boxes are read once: they are reduced to ``(Category, ImageID, boxes)``
+    pairs, from which every other count follows.
+    """
     d = dictionary(labels).where(F.col("Category").isNotNull())
     names = d.groupBy("Category").agg(F.count("*").alias("labels"))
-    cb = category_boxes(labels, boxes)
-    box_stats = cb.groupBy("Category").agg(F.count("*").alias("boxes"),
-                                           F.count_distinct("ImageID").alias("images"))
-    pairs = cb.select("Category", "ImageID").distinct()
+    pairs = category_boxes(labels, boxes).groupBy("Category", "ImageID").agg(F.count("*").alias("_boxes"))
+    box_stats = pairs.groupBy("Category").agg(F.sum("_boxes").alias("boxes"), F.count("*").alias("images"))
     cat = catalog.select("ImageID", "OriginalURL")
-    catalogued = (pairs.join(cat.select("ImageID").distinct(), "ImageID", "left_semi")
+    per_image = cat.groupBy("ImageID").agg(F.lit(1).alias("_listed"))
+    catalogued = (pairs.join(per_image, "ImageID", "inner")
                   .groupBy("Category").agg(F.count("*").alias("catalog_images")))
-    urls = (pairs.join(cat.where(F.col("OriginalURL").isNotNull()), "ImageID", "inner")
+    urls = (pairs.select("Category", "ImageID").join(cat.where(F.col("OriginalURL").isNotNull()), "ImageID", "inner")
             .groupBy("Category").agg(F.count_distinct("OriginalURL").alias("urls")))
     out = names.join(box_stats, "Category", "left").join(catalogued, "Category", "left").join(urls, "Category", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("Category", F.col("labels").cast("bigint").alias("labels"),
-                      *[F.coalesce(F.col(c), zero).alias(c) for c in ("boxes", "images", "catalog_images", "urls")])
+                      *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+                        for c in ("boxes", "images", "catalog_images", "urls")])
 
 
 def category_cooccurrence(labels: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -59,24 +63,34 @@ def category_cooccurrence(labels: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def catalog_quality(labels: DataFrame, boxes: DataFrame, catalog: DataFrame) -> dict[str, int]:
     """Counts of dangling boxes, unknown labels, repeated or conflicting catalog
-    rows, missing and shared URLs and unusable file names."""
-    box_rows = boxes.count()
-    catalog_rows = catalog.count()
-    cat_ids = catalog.select("ImageID").distinct()
-    url_ids = catalog.select("OriginalURL", "ImageID").where(F.col("OriginalURL").isNotNull()).distinct()
-    distinct_catalog = catalog.distinct()
+    rows, missing and shared URLs and unusable file names.
+
+    Five aggregations in all: box repeats, box references, catalog repeats and
+    conflicts, missing URLs, shared URLs and file names.
+    """
+    copies = boxes.groupBy(*boxes.columns).agg(F.count("*").alias("_n"))
+    b = copies.agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct")).first()
+    listed = catalog.select("ImageID").distinct().withColumn("_listed", F.lit(True))
+    known = broadcast_if_small(labels.select("LabelName").distinct().withColumn("_known", F.lit(True)))
+    refs = (boxes.select("ImageID", "LabelName").join(listed, "ImageID", "left").join(known, "LabelName", "left")
+            .agg(F.count_if(F.col("_listed").isNull()).alias("dangling"),
+                 F.count_if(F.col("_known").isNull()).alias("unknown")).first())
+    rows = catalog.groupBy(*catalog.columns).agg(F.count("*").alias("_n"))
+    c = (rows.groupBy("ImageID").agg(F.sum("_n").alias("_rows"), F.count("*").alias("_variants"),
+                                     F.sum(F.when(F.col("OriginalURL").isNull(), F.col("_n"))).alias("_null"))
+         .agg(F.sum("_rows").alias("rows"), F.sum("_variants").alias("distinct"),
+              F.count_if(F.col("_variants") >= 2).alias("conflicting"),
+              F.coalesce(F.sum("_null"), F.lit(0)).alias("null_urls")).first())
+    per_url = (catalog.select("OriginalURL", "ImageID").where(F.col("OriginalURL").isNotNull())
+               .groupBy("OriginalURL").agg(F.count_distinct("ImageID").alias("_ids")))
+    u = per_url.agg(F.count_if(F.col("_ids") >= 2).alias("shared"),
+                    F.count_if(~U.is_valid_file_name(U.file_name("OriginalURL"))).alias("bad")).first()
     return {
-        "box_rows": box_rows,
-        "box_repeats": box_rows - boxes.distinct().count(),
-        "boxes_without_catalog": boxes.join(cat_ids, "ImageID", "left_anti").count(),
-        "boxes_unknown_label": boxes.join(labels.select("LabelName").distinct(), "LabelName", "left_anti").count(),
-        "catalog_rows": catalog_rows,
-        "catalog_repeats": catalog_rows - distinct_catalog.count(),
-        "conflicting_ids": distinct_catalog.groupBy("ImageID").count().where(F.col("count") >= 2).count(),
-        "null_urls": catalog.where(F.col("OriginalURL").isNull()).count(),
-        "shared_urls": url_ids.groupBy("OriginalURL").count().where(F.col("count") >= 2).count(),
-        "bad_file_names": url_ids.select("OriginalURL").distinct()
-                                 .where(~U.is_valid_file_name(U.file_name("OriginalURL"))).count(),
+        "box_rows": b["rows"] or 0, "box_repeats": (b["rows"] or 0) - b["distinct"],
+        "boxes_without_catalog": refs["dangling"], "boxes_unknown_label": refs["unknown"],
+        "catalog_rows": c["rows"] or 0, "catalog_repeats": (c["rows"] or 0) - (c["distinct"] or 0),
+        "conflicting_ids": c["conflicting"] or 0, "null_urls": c["null_urls"] or 0,
+        "shared_urls": u["shared"], "bad_file_names": u["bad"],
     }
 
 
