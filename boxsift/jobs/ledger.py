@@ -171,3 +171,16 @@ def resumable_apply_columns(spark: SparkSession, root: str) -> DataFrame:
 RESUMABLE_APPLY_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, avg({c}) AS mean FROM box_annotations" for c in COORDINATES)
 
+
+
+def stale_ledger_keys(spark: SparkSession, root: str, job: str = FETCH_JOB) -> DataFrame:
+    """Keys of the earlier run's ledger that the current manifest no longer holds."""
+    return L.stale_keys(TB.read_table(spark, root, TB.LEDGER), full_manifest(spark, root), "OriginalURL", job)
+
+
+STALE_LEDGER_KEYS_SQL = f"""
+SELECT job, item_key, count(*) AS attempts, bool_or(ok) AS ever_ok, max(committed_at) AS last_committed
+FROM (SELECT DISTINCT * FROM work_ledger WHERE job = '{FETCH_JOB}')
+WHERE item_key NOT IN (SELECT OriginalURL FROM image_catalog WHERE OriginalURL IS NOT NULL)
+GROUP BY job, item_key
+"""

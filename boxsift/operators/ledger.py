@@ -85,6 +85,19 @@ def work_counts(items: DataFrame, key_col: str, rows: DataFrame, job: str | None
         "total", "done", (F.col("total") - F.col("done")).alias("remaining"))
 
 
+def stale_keys(rows: DataFrame, items: DataFrame, key_col: str, job: str) -> DataFrame:
+    """Ledger keys of ``job`` that no current item has, with their attempts.
+
+    They are never read as done and never deleted; this lists them for review.
+    """
+    d = distinct_attempts(rows).where(F.col("job") == job)
+    keys = items.select(F.col(key_col).alias("item_key"))
+    stale = d.join(keys, "item_key", "left_anti")
+    return stale.groupBy("job", "item_key").agg(
+        F.count("*").alias("attempts"), (F.max(F.col("ok").cast("int")) == 1).alias("ever_ok"),
+        F.max("committed_at").alias("last_committed"))
+
+
 def partial_results(rows: DataFrame, job: str) -> DataFrame:
     """``(item_key, value, attempt, committed_at)`` of each key's latest ok attempt.
 

@@ -94,6 +94,32 @@ def catalog_quality(labels: DataFrame, boxes: DataFrame, catalog: DataFrame) ->
     }
 
 
+def box_quality(boxes: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Boxes unfit for training, counted per group (all boxes when ``by`` is empty).
+
+    ``missing_coords``: any corner null; ``inverted``: XMin > XMax or YMin > YMax;
+    ``out_of_range``: a corner outside [0, 1]; ``empty``: zero width or height;
+    ``unknown_flags``: an Is* flag that is -1 or null.
+    """
+    x0, x1, y0, y1 = (F.col(c) for c in ("XMin", "XMax", "YMin", "YMax"))
+    corners = [x0, x1, y0, y1]
+    missing = x0.isNull() | x1.isNull() | y0.isNull() | y1.isNull()
+    flags = [c for c in ("IsOccluded", "IsTruncated", "IsGroupOf", "IsDepiction", "IsInside") if c in boxes.columns]
+    unknown = F.lit(False)
+    for c in flags:
+        unknown = unknown | F.col(c).isNull() | (F.col(c) == -1)
+    out_of_range = F.lit(False)
+    for c in corners:
+        out_of_range = out_of_range | (c < 0) | (c > 1)
+    return boxes.groupBy(*(by or [])).agg(
+        F.count("*").alias("boxes"),
+        F.count_if(missing).alias("missing_coords"),
+        F.count_if(~missing & ((x0 > x1) | (y0 > y1))).alias("inverted"),
+        F.count_if(~missing & out_of_range).alias("out_of_range"),
+        F.count_if(~missing & ((x0 == x1) | (y0 == y1))).alias("empty"),
+        F.count_if(unknown).alias("unknown_flags"))
+
+
 def top_images_by_boxes(boxes: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` images with the most boxes (ties by ImageID), ranked from 1."""
     per_image = boxes.groupBy("ImageID").agg(F.count("*").alias("boxes"),

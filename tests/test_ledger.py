@@ -22,6 +22,7 @@ CASES = [
     (J.resumable_map, J.RESUMABLE_MAP_SQL),
     (J.resumable_apply_rows, J.RESUMABLE_APPLY_ROWS_SQL),
     (J.resumable_apply_columns, J.RESUMABLE_APPLY_COLUMNS_SQL),
+    (J.stale_ledger_keys, J.STALE_LEDGER_KEYS_SQL),
 ]
 
 
