@@ -157,7 +157,8 @@ SELECT_ANY_SQL = _manifest_sql(f"""
 
 def select_all(spark: SparkSession, root: str, categories: Sequence[str] = ALL_CATEGORIES) -> DataFrame:
     labels, boxes, catalog = _inputs(spark, root)
-    return S.select_all(labels, boxes, catalog, S.request_frame(spark, categories))
+    return S.select_all(labels, boxes, catalog, S.request_frame(spark, categories),
+                        distinct_names=S.distinct_name_count(categories))
 
 
 def _all_images_sql(categories: Sequence[str]) -> str:

@@ -13,13 +13,11 @@ BROADCAST_MAX_ROWS = 200_000
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
 
     Counting stops after ``max_rows + 1`` rows, so the check itself is cheap,
-    and its answer is remembered per logical plan for the session. A larger
-    side is returned unmarked and joined by shuffle (adaptive execution may
-    still switch to a broadcast at run time from measured sizes).
+    and its answer is remembered per logical plan for the session.
     """
     key = (df.semanticHash(), max_rows)
     small = _checked.get(key)
@@ -28,9 +26,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
         if len(_checked) > 10_000:
             _checked.clear()
         _checked[key] = small
+    return small
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when it is known to be small (checked or bounded)."""
     return F.broadcast(df) if small else df
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
+
+    A larger side is returned unmarked and joined by shuffle (adaptive
+    execution may still switch to a broadcast at run time from measured sizes).
+    """
+    return broadcast_when(df, is_small(df, max_rows))
+
+
 def check_no_overlap(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
     """Refuse a join whose inputs share non-key column names."""
     overlap = (set(left.columns) & set(right.columns)) - set(keys)

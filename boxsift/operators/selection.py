@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxsift.operators.joins import broadcast_if_small, check_no_overlap
+from boxsift.operators.joins import broadcast_if_small, broadcast_when, check_no_overlap, is_small
 
 MODES_ANY = ("any", "sum")
 MODES_ALL = ("all", "inter")
@@ -39,6 +39,11 @@ def normalize_mode(mode: str) -> str:
     raise ValueError(f"mode must be one of {MODES_ANY + MODES_ALL}, got {mode!r}")
 
 
+def distinct_name_count(categories: Sequence[str | None]) -> int:
+    """Distinct non-null names of a request."""
+    return len({c for c in categories if c is not None})
+
+
 def request_frame(spark: SparkSession, categories: Sequence[str | None]) -> DataFrame:
     """The category request as rows ``(pos, Category)``, pos being 0-based.
 
@@ -58,6 +63,15 @@ def dictionary(labels: DataFrame) -> DataFrame:
     return labels.select("LabelName", "Category").distinct()
 
 
+def dictionary_is_small(labels: DataFrame) -> bool:
+    """Whether the dictionary can be broadcast (checked once per session).
+
+    Label-id sets resolved from it for a request (a short list of names) are
+    bounded by it, so they are broadcast on this one check.
+    """
+    return is_small(dictionary(labels))
+
+
 def unknown_categories(labels: DataFrame, request: DataFrame) -> DataFrame:
     """Request rows ``(pos, Category)`` whose name equals no dictionary Category."""
     names = labels.select("Category").where(F.col("Category").isNotNull()).distinct()
@@ -79,8 +93,8 @@ def resolve_categories(labels: DataFrame, request: DataFrame, check: bool = True
     """
     if check:
         check_categories(labels, request)
-    small = broadcast_if_small(dictionary(labels).where(F.col("Category").isNotNull()))
-    return request.join(small, "Category", "inner").select("pos", "Category", "LabelName")
+    named = broadcast_when(dictionary(labels).where(F.col("Category").isNotNull()), dictionary_is_small(labels))
+    return request.join(named, "Category", "inner").select("pos", "Category", "LabelName")
 
 
 def resolve_all_categories(labels: DataFrame) -> DataFrame:
@@ -88,9 +102,13 @@ def resolve_all_categories(labels: DataFrame) -> DataFrame:
     return labels.select("LabelName").distinct()
 
 
-def semi_join_labels(boxes: DataFrame, label_ids: DataFrame) -> DataFrame:
-    """Boxes whose label is in ``label_ids``; never multiplies box rows."""
-    ids = broadcast_if_small(label_ids.select("LabelName").distinct())
+def semi_join_labels(boxes: DataFrame, label_ids: DataFrame, small: bool | None = None) -> DataFrame:
+    """Boxes whose label is in ``label_ids``; never multiplies box rows.
+
+    ``small`` says whether the id set is known to be small; None checks it.
+    """
+    ids = label_ids.select("LabelName").distinct()
+    ids = broadcast_when(ids, is_small(ids) if small is None else small)
     return boxes.join(ids, "LabelName", "left_semi").select(*boxes.columns)
 
 
@@ -110,7 +128,8 @@ def boxes_of_categories(labels: DataFrame, boxes: DataFrame, request: DataFrame,
                         check: bool = True) -> DataFrame:
     """Each box once per request position whose name it shows, with ``pos``."""
     resolved = resolve_categories(labels, request, check=check).select("pos", "LabelName").distinct()
-    return boxes.join(broadcast_if_small(resolved), "LabelName", "inner").select("pos", *boxes.columns)
+    return boxes.join(broadcast_when(resolved, dictionary_is_small(labels)), "LabelName", "inner") \
+        .select("pos", *boxes.columns)
 
 
 def union_annotations(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
@@ -132,7 +151,7 @@ def inner_join_categories(labels: DataFrame, boxes: DataFrame, name_a: str, name
     sides = []
     for name, suffix in ((name_a, "_x"), (name_b, "_y")):
         ids = resolve_categories(labels, request_frame(spark, [name]), check=True)
-        side = semi_join_labels(boxes, ids).select(
+        side = semi_join_labels(boxes, ids, small=dictionary_is_small(labels)).select(
             "ImageID", *[F.col(c).alias(c + suffix) for c in columns])
         sides.append(side)
     return sides[0].join(sides[1], "ImageID", "inner")
@@ -171,21 +190,26 @@ def selected_images_any(labels: DataFrame, boxes: DataFrame, request: DataFrame
     """ImageIDs with a box of at least one requested name (all names if none)."""
     ids = (resolve_all_categories(labels) if request is None
            else resolve_categories(labels, request, check=check))
-    return semi_join_labels(boxes.select("ImageID", "LabelName"), ids).select("ImageID").distinct()
+    return semi_join_labels(boxes.select("ImageID", "LabelName"), ids,
+                            small=dictionary_is_small(labels)).select("ImageID").distinct()
 
 
 def selected_images_all(labels: DataFrame, boxes: DataFrame, request: DataFrame,
-                        check: bool = True) -> DataFrame:
+                        check: bool = True, distinct_names: int | None = None) -> DataFrame:
     """ImageIDs showing every distinct requested name (relational division).
 
     Distinct names are counted, not labels or boxes: the join gives
     ``(ImageID, Category)`` pairs, deduplicated map-side, then counted per image.
+    ``distinct_names`` is the number of distinct non-null requested names when
+    the caller knows it; otherwise it is counted from the request.
     """
     resolved = resolve_categories(labels, request, check=check)
-    k = request.where(F.col("Category").isNotNull()).select("Category").distinct().count()
+    k = distinct_names
+    if k is None:
+        k = request.where(F.col("Category").isNotNull()).select("Category").distinct().count()
     if k == 0:
         raise ValueError("selecting images that show all categories needs at least one name")
-    names = broadcast_if_small(resolved.select("LabelName", "Category").distinct())
+    names = broadcast_when(resolved.select("LabelName", "Category").distinct(), dictionary_is_small(labels))
     pairs = boxes.select("ImageID", "LabelName").join(names, "LabelName", "inner")
     return (pairs.select("ImageID", "Category").distinct()
             .groupBy("ImageID").agg(F.count("*").alias("_k"))
@@ -193,12 +217,12 @@ def selected_images_all(labels: DataFrame, boxes: DataFrame, request: DataFrame,
 
 
 def select_images(labels: DataFrame, boxes: DataFrame, request: DataFrame | None,
-                  mode: str = "any", check: bool = True) -> DataFrame:
+                  mode: str = "any", check: bool = True, distinct_names: int | None = None) -> DataFrame:
     mode = normalize_mode(mode)
     if mode == "all":
         if request is None:
             raise ValueError("selecting images that show all categories needs at least one name")
-        return selected_images_all(labels, boxes, request, check=check)
+        return selected_images_all(labels, boxes, request, check=check, distinct_names=distinct_names)
     return selected_images_any(labels, boxes, request, check=check)
 
 
@@ -209,9 +233,10 @@ def select_any(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
 
 
 def select_all(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
-               request: DataFrame) -> DataFrame:
+               request: DataFrame, distinct_names: int | None = None) -> DataFrame:
     """Manifest of images showing every requested name."""
-    return manifest_of_images(catalog, selected_images_all(labels, boxes, request))
+    return manifest_of_images(catalog, selected_images_all(labels, boxes, request,
+                                                           distinct_names=distinct_names))
 
 
 def annotation_export(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
@@ -226,9 +251,9 @@ def annotation_export(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
     """
     mode = normalize_mode(mode)
     if request is None:
-        selected = semi_join_labels(boxes, resolve_all_categories(labels))
+        selected = semi_join_labels(boxes, resolve_all_categories(labels), small=dictionary_is_small(labels))
     elif mode == "any":
-        selected = semi_join_labels(boxes, resolve_categories(labels, request))
+        selected = semi_join_labels(boxes, resolve_categories(labels, request), small=dictionary_is_small(labels))
     else:
         selected = boxes_of_categories(labels, boxes, request).drop("pos")
     if only_images is not None:
