@@ -241,7 +241,7 @@ def select_all(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
 
 def annotation_export(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
                       request: DataFrame | None, mode: str = "any",
-                      only_images: DataFrame | None = None) -> DataFrame:
+                      only_images: DataFrame | None = None, check: bool = True) -> DataFrame:
     """Rows of ``bbox_data``: selected boxes with their catalog columns.
 
     Mode any: each selected box once. Mode all: the bag union over request
@@ -253,15 +253,16 @@ def annotation_export(labels: DataFrame, boxes: DataFrame, catalog: DataFrame,
     if request is None:
         selected = semi_join_labels(boxes, resolve_all_categories(labels), small=dictionary_is_small(labels))
     elif mode == "any":
-        selected = semi_join_labels(boxes, resolve_categories(labels, request), small=dictionary_is_small(labels))
+        selected = semi_join_labels(boxes, resolve_categories(labels, request, check=check),
+                                    small=dictionary_is_small(labels))
     else:
-        selected = boxes_of_categories(labels, boxes, request).drop("pos")
+        selected = boxes_of_categories(labels, boxes, request, check=check).drop("pos")
     if only_images is not None:
         selected = selected.join(only_images.select("ImageID"), "ImageID", "left_semi").select(*boxes.columns)
     return left_join_catalog(selected, catalog)
 
 
-def label_table(labels: DataFrame, request: DataFrame | None) -> DataFrame:
+def label_table(labels: DataFrame, request: DataFrame | None, check: bool = True) -> DataFrame:
     """Rows of ``label_data``: ``(pos, Category, LabelName)`` numbered from 0.
 
     With a request: per position, each dictionary row of that name (verbatim
@@ -276,7 +277,8 @@ def label_table(labels: DataFrame, request: DataFrame | None) -> DataFrame:
         order = [F.col("Category").asc_nulls_last(), F.col("LabelName").asc_nulls_last()]
         with_key = rows
     else:
-        check_categories(labels, request)
+        if check:
+            check_categories(labels, request)
         rows = request.join(broadcast_if_small(labels.select("Category", "LabelName")
                                                .where(F.col("Category").isNotNull())),
                             "Category", "inner")
