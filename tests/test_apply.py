@@ -37,6 +37,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 
 def test_python_and_native_paths_agree(spark):
+    # made-up titles for the test: accented, null, empty and emoji text
     df = spark.createDataFrame([(1, "héllo"), (2, None), (3, ""), (4, "😀 x")], "id long, t string")
     native = A.map_values(df, "t", F.char_length, "n").select("id", F.col("n").cast("long"))
     python = A.map_values(df, "t", lambda s: None if s is None else len(s), "n", T.LongType()).select("id", "n")
