@@ -50,8 +50,8 @@ def work_root(spark: SparkSession) -> str:
         return _strip_uuid_leaf(current)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        # only when nothing is set, as in a local run; the setting itself cannot change at run time
         configured = tempfile.mkdtemp(prefix="boxsift-work-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return configured
 
