@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.llm import cascade, language, mixing, shards, subwords, token_counts
+from boxsift.llm import caps, cascade, language, mixing, near_copies, passages, shards, subwords, token_counts
 from boxsift.tables import read_table
 
 
@@ -56,8 +56,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     return digests(encoded)
 
 
-def digests(encoded: DataFrame) -> DataFrame:
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+def digests(encoded: DataFrame, *more: str) -> DataFrame:
+    return encoded.select("doc_id", *more, F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -69,3 +69,18 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     judged = cascade.apply_rules(docs, cascade.cascade_order(docs), measures=counts)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "rules_run")
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, by five-word shingles at a Jaccard similarity of 0.8."""
+    return near_copies.group_near_copies(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return caps.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs again in the documents."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
