@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 64
+GROUPS = 256
 NODE = 64
 
 

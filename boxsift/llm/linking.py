@@ -1,7 +1,7 @@
 """Components of similar sets, from keys that similar sets share.
 
 Comparing all rows of a key with each other would take the square of a large
-group of near copies. So each key's smallest row stands for it first, and what
+group of near copies. So one row of each key stands for it first, and what
 links to it is one component. Only rows that share a key and are still in
 different components are compared with each other after that; those pairs can
 join components, all others can't.
@@ -55,12 +55,13 @@ def similar_components(items: DataFrame, bodies: Callable[[DataFrame], DataFrame
     """``(id, component)`` of all items that are similar to another.
 
     ``items`` has ``id`` (unique), ``point`` (group counts of the item's set)
-    and ``keys``; two similar items share at least one key.
+    and ``keys`` (as many for each item, 0 for none); two similar items have at
+    least one key in common.
     """
     points = items.select("id", "point")
-    keyed = items.select("id", F.explode("keys").alias("key"))
-    heads = keyed.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
-    shared = written(keyed.join(heads, "key"), "shared-keys")
+    keyed = items.select("id", F.explode("keys").alias("key")).where("key != 0")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = written(keyed.join(sizes, "key"), "shared-keys")
 
     def bounded(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,22 +73,38 @@ def similar_components(items: DataFrame, bodies: Callable[[DataFrame], DataFrame
         return (pairs.join(points.select(F.col("id").alias("a"), F.col("point").alias("one")), "a")
                 .join(points.select(F.col("id").alias("b"), F.col("point").alias("other")), "b").mapInPandas(run, "a long, b long"))
 
-    first = written(bounded(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()), "first-pairs")
+    # the original of many edited copies shares more keys than any copy does, so it stands for its keys
+    scored = shared.join(shared.groupBy("id").agg(F.sum("members").alias("score")), "id")
+    heads = scored.groupBy("key").agg(F.max(F.struct("score", "id")).alias("head"))
+    # each item meets two of its keys' heads: the one with most company, and the one that most keys name
+    met = (shared.join(heads, "key").where("id != head.id").groupBy("id", "head").count()
+           .groupBy("id").agg(F.max("head").alias("best"), F.max(F.struct("count", "head")).alias("most")))
+    first = met.select("id", F.explode(F.array_distinct(F.array("best.id", "most.head.id"))).alias("head")) \
+        .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+    first = written(bounded(first), "first-pairs")
     links = written(shingle_links(first, bodies, percent, lower), "first-links")
     known = written(connected_components(links), "first-components")
 
-    # keys of two rows are settled; the others matter while their rows are in several components
-    members = (shared.where("members > 2 and id != head").join(known, "id", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("component")))
+    members = shared.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
 
     def search(frame: pd.DataFrame, side: np.ndarray) -> Iterator[pd.DataFrame]:
         i, j = count_tree.matches(count_tree.points(frame["point"].tolist()), percent)
         own, ids = frame["component"].to_numpy(), frame["id"].to_numpy()
         keep = (own[i] != own[j]) & meets(side, i, j)
-        a, b = ids[i[keep]], ids[j[keep]]
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    rest = written(pairs_within_keys(members.join(several, "key").join(points, "id"), search, "a long, b long").distinct(), "further-pairs")
+        i, j = i[keep], j[keep]
+        if len(i):
+            # a pair counts under the first key that it has in common
+            keys, here = np.stack(frame["keys"]), frame["key"].iloc[0]
+            for start in range(0, len(i), 20_000):
+                a, b = i[start:start + 20_000], j[start:start + 20_000]
+                common = (keys[a] == keys[b]) & (keys[a] != 0)
+                at = common.argmax(1)
+                counts = ~common.any(1) | (keys[a, at] == here)
+                a, b = ids[a[counts]], ids[b[counts]]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    rows = members.join(several, "key").join(items.select("id", "point", "keys"), "id")
+    rest = written(pairs_within_keys(rows, search, "a long, b long").distinct(), "further-pairs")
     more = shingle_links(rest.join(first, ["a", "b"], "left_anti"), bodies, percent, lower)
     return connected_components(links.union(more))

@@ -37,13 +37,16 @@ def tile_keys(elements: np.ndarray) -> np.ndarray:
     Bands double in size, and a set also enters the next band if a similar
     set can be there. Within a band all sets cut the hash range alike, into
     stretches of 1 to 4 elements; a stretch's key names all elements in it.
+    Keys of neighbouring bands have places of their own, an empty place is 0.
     """
     size = len(elements)
     bands = {max(SMALL, int(size).bit_length()), max(SMALL, int(size * 5 // 4).bit_length())}
-    keys = []
+    keys = np.zeros(2 * STRETCHES, np.uint64)
     for band in bands:
+        own = keys[band % 2 * STRETCHES:][:STRETCHES]
         if band == SMALL:
-            keys.append(mix(elements[: size - -(-size * 4 // 5) + 1]))
+            count = size - -(-size * 4 // 5) + 1
+            own[:count] = mix(elements[:count])
             continue
         # bit_length b holds sizes 2^(b-1) to 2^b - 1
         count = np.uint64(2 ** band * 2 // 5 if band <= 8 else 2 ** band // 4)
@@ -53,8 +56,8 @@ def tile_keys(elements: np.ndarray) -> np.ndarray:
             stretch = stretch[:end]
             starts = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
             content = np.add.reduceat(mix(elements[:end]), starts)
-            keys.append(mix(content + mix(stretch[starts] * np.uint64(64) + np.uint64(band))))
-    return np.concatenate(keys).astype(np.int64)
+            own[stretch[starts]] = mix(content + mix(stretch[starts] * np.uint64(64) + np.uint64(band)))
+    return keys.astype(np.int64)
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
