@@ -10,7 +10,7 @@ pairs of code words. Near vectors enter common filters; others rarely do.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,50 +21,63 @@ from boxsift.llm.components import connected_components
 from boxsift.llm.tables import written
 from boxsift.llm.tiles import meets, pairs_within_keys
 
-_NORMAL = NormalDist()
-
-
-def plan_filters(vectors: int, similarity: float, common: float = 16.0) -> tuple[int, float]:
-    """Code words per half, and how many deviations a vector must lie towards a filter.
-
-    There are about four filters per vector, so that unlike vectors in a filter
-    stay few however many vectors there are. The bound is set so that two
-    vectors at the limit share ``common`` filters on average; about
-    exp(-common) of such pairs share none.
+#: at least and at most so many code words per half; with few, some vectors lie far from all
+FEWEST, MOST = 256, 4096
+
+
+def code_words(vectors: int) -> int:
+    """Code words per half for about four filters per vector, so that unlike vectors in a filter stay few."""
+    return min(MOST, max(FEWEST, int(np.ceil(np.sqrt(4 * vectors)))))
+
+
+@lru_cache(maxsize=8)
+def _codes(words: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit code words for both halves, turned so that no half of the components matters more."""
+    rng = np.random.default_rng([words, size])
+    turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
+    split = (size + 1) // 2
+    halves = []
+    for part in (turn[:split], turn[split:]):
+        found = rng.standard_normal((words, len(part)))
+        halves.append((found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)) @ part)
+    return halves[0], halves[1]
+
+
+@lru_cache(maxsize=8)
+def _least_product(words: int, size: int, similarity: float, common: float, pairs: int = 100) -> float:
+    """The bound at which random pairs at the limit share ``common`` filters on average, from some of the filters."""
+    rng = np.random.default_rng(5)
+    one = _unit(rng.standard_normal((pairs, size)))
+    across = rng.standard_normal((pairs, size))
+    across -= (across * one).sum(1, keepdims=True) * one
+    other = similarity * one + np.sqrt(1 - similarity ** 2) * across / np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
+    first, second = (code[:FEWEST].T for code in _codes(words, size))
+    share = min(1.0, FEWEST / words) ** 2
+    wanted = max(1, round(pairs * common * share))
+    top = np.empty(0)
+    for x, y in zip(one, other):
+        shared = np.minimum(np.add.outer(x @ first, x @ second), np.add.outer(y @ first, y @ second)).ravel()
+        top = np.concatenate([top, np.partition(shared, -min(wanted, len(shared)))[-wanted:]])
+        top = np.partition(top, -min(wanted, len(top)))[-wanted:]
+    return float(top.min())
+
+
+def filters_of(vectors: np.ndarray, words: int, similarity: float, common: float = 12.0) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, filter)`` for every filter that a unit vector enters.
+
+    Those are all above the bound, and the products of its three best code
+    words in either half, so that vectors far from all filters meet others too.
     """
-    words = max(64, int(np.ceil(np.sqrt(4 * vectors))))
-    spread = np.sqrt(1 - similarity ** 2)
-
-    def shared(bound: float) -> float:
-        x = np.linspace(bound, bound + 6, 400)
-        density = np.exp(-x * x / 2) / np.sqrt(2 * np.pi)
-        both = [_NORMAL.cdf((similarity * v - bound) / spread) for v in x]
-        return words ** 2 * float((density * both).sum() * (x[1] - x[0]))
-
-    low, high = 0.0, 8.0
-    for _ in range(40):
-        middle = (low + high) / 2
-        low, high = (middle, high) if shared(middle) > common else (low, middle)
-    return words, low
-
-
-def _code(words: int, size: int, half: int) -> np.ndarray:
-    """Random unit code words for one half of the components."""
-    found = np.random.default_rng([words, size, half]).standard_normal((words, size))
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
-
-
-def filters_of(vectors: np.ndarray, words: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, filter)`` for every filter that a unit vector enters."""
     size = vectors.shape[1]
-    split = size // 2
-    first = vectors[:, :split] @ _code(words, split, 0).T if split else np.zeros((len(vectors), 1))
-    second = vectors[:, split:] @ _code(words, size - split, 1).T
-    # a product of two unit code words has length sqrt(2)
-    least = bound * np.sqrt(2 / size)
+    least = _least_product(words, size, similarity, common)
+    first, second = (vectors @ code.T for code in _codes(words, size))
     rows, heads = np.nonzero(first >= least - second.max(1, keepdims=True))
     at, tails = np.nonzero(second[rows] >= (least - first[rows, heads])[:, None])
-    return rows[at], heads[at] * words + tails
+    best = [np.argpartition(values, -3, axis=1)[:, -3:] for values in (first, second)]
+    always = (best[0][:, :, None] * words + best[1][:, None, :]).reshape(len(vectors), -1)
+    found = np.unique(np.stack([np.append(rows[at], np.repeat(np.arange(len(vectors)), 9)),
+                                np.append(heads[at] * words + tails, always.ravel())]), axis=1)
+    return found[0], found[1]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -89,14 +102,14 @@ def link_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding
     sound = F.coalesce(sound, F.lit(False))
     rows = table.select(F.col(key).alias("key"), F.when(sound, F.xxhash64(F.size(value), value)).alias("id"), F.when(sound, value).alias("vector"))
     distinct = written(rows.where("id is not null").groupBy("id").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
-    words, bound = plan_filters(distinct.count(), similarity)
+    words = code_words(distinct.count())
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["vector"].map(len)):
                 for start in range(0, len(own), 256):
                     part = own.iloc[start:start + 256]
-                    at, found = filters_of(_unit(np.stack(part["vector"])), words, bound)
+                    at, found = filters_of(_unit(np.stack(part["vector"])), words, similarity)
                     yield pd.DataFrame({"id": part["id"].to_numpy()[at], "key": found * 65_537 + size})
 
     def close(frame: pd.DataFrame, side: np.ndarray) -> Iterator[pd.DataFrame]:
