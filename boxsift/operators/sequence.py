@@ -107,17 +107,15 @@ def zip_by_position(left: DataFrame, left_order: Sequence[str | Column],
     return a.join(b, pos_col, "inner")
 
 
-def cross_product(sets: Sequence[DataFrame], max_values: int = 10_000) -> DataFrame:
-    """Every combination of the rows of small value sets.
+def cross_product(sets: Sequence[DataFrame]) -> DataFrame:
+    """Every combination of the rows of some value sets of any size.
 
-    Each set must be small (checked); the result size is their product, which
-    is the point of the operator.
+    The result has as many rows as the product of the sets' sizes, which is the
+    point of the operator; Spark broadcasts the sets that are small.
     """
-    out = None
-    for s in sets:
-        if s.limit(max_values + 1).count() > max_values:
-            raise ValueError(f"a set of a cross product exceeds {max_values} values")
-        out = s if out is None else out.crossJoin(F.broadcast(s))
+    out, *others = sets
+    for s in others:
+        out = out.crossJoin(s)
     return out
 
 

@@ -41,8 +41,8 @@ def build_session(master: str | None = None, app_name: str = "boxsift",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); sets a
-    new local folder only if neither is set.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). If
+    neither is set, a local run gets a new local folder and a cluster an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +50,9 @@ def work_root(spark: SparkSession) -> str:
         return _strip_uuid_leaf(current)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # only when nothing is set, as in a local run; the setting itself cannot change at run time
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+        # the setting itself cannot change at run time
         configured = tempfile.mkdtemp(prefix="boxsift-work-")
     sc.setCheckpointDir(configured)
     return configured
@@ -69,8 +71,3 @@ def _strip_uuid_leaf(path: str) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, under the shared work folder."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def timestamps_in_utc(spark: SparkSession) -> None:
-    """Time-grid reports (minutes, windows) are defined on the UTC clock."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

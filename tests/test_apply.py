@@ -71,3 +71,4 @@ def test_enumerate_cells_and_cross_product(spark):
     assert sorted(tuple(r) for r in cells.collect()) == [(1, 0, 0, 1.0), (1, 0, 1, None), (1, 1, 0, 3.0)]
     r = spark.range(9)
     assert Q.cross_product([r, r.withColumnRenamed("id", "b")]).count() == 81
+    assert Q.cross_product([spark.range(20_000), r.withColumnRenamed("id", "b")]).count() == 180_000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from boxsift.sources.records import count_records
 from boxsift.jobs import io as J
 from tests.compare import assert_same_bag
 from tests.conftest import duck_views
@@ -28,3 +29,9 @@ def test_label_table_without_request_is_the_whole_dictionary(spark, request, whi
     sql = """SELECT CAST(row_number() OVER (ORDER BY Category NULLS LAST, LabelName NULLS LAST) - 1 AS BIGINT) AS pos,
                     Category, LabelName FROM class_names"""
     assert_same_bag(J.sink_labels(spark, root, categories=None), duck_views(root), sql)
+
+
+def test_records_are_counted_in_files_with_spaces_in_their_names(spark, tmp_path):
+    (tmp_path / "two words.txt").write_text("a\nb\n")
+    counts = {r["file_path"].rsplit("/", 1)[1]: r["records"] for r in count_records(spark, str(tmp_path)).collect()}
+    assert counts == {"two words.txt": 2}

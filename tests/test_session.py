@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from boxsift import session
 
 
@@ -21,3 +23,11 @@ def test_work_root_falls_back_to_a_new_local_folder(spark, monkeypatch):
     assert os.path.isdir(root) and os.path.basename(root).startswith("boxsift-work-")
     monkeypatch.undo()
     spark.sparkContext.setCheckpointDir(session._strip_uuid_leaf(before))
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.conf, "get", lambda key, default=None: default)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.work_root(spark)
