@@ -33,6 +33,16 @@ def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * bound >= least_overlap(a.sum(1, dtype=np.int64), b.sum(1, dtype=np.int64), percent)
 
 
+def shared_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The bound on shared elements of each point of ``a`` with each of ``b``."""
+    levels = int(min(a.max(), b.max()))
+    if levels > 16:
+        return np.stack([np.minimum(one, b).sum(1, dtype=np.int64) for one in a])
+    # min(x, y) is how many levels both reach, so the sum of minima is a sum of products
+    return sum(((a >= n).astype(np.float32) @ (b >= n).astype(np.float32).T for n in range(1, levels + 1)),
+               np.zeros((len(a), len(b)), np.float32)).astype(np.int64)
+
+
 def matches(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (i < j by packed order) of points whose bound reaches the wanted similarity."""
     sizes = found.sum(1, dtype=np.int64)
@@ -46,11 +56,12 @@ def matches(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(start, start + NODE)
         bound = np.minimum(corners[n], corners[n:]).sum(1, dtype=np.int64)
         near = np.flatnonzero((100 + percent) * bound >= least_overlap(smallest[n], smallest[n:], percent)) + n
-        for m in near:
-            other = slice(starts[m], starts[m] + NODE)
-            shared = np.minimum(packed[own, None], packed[None, other]).sum(2, dtype=np.int64)
+        other = (starts[near, None] + np.arange(NODE)).ravel()
+        other = other[other < len(packed)]
+        if len(other):
+            shared = shared_counts(packed[own], packed[other])
             i, j = np.nonzero((100 + percent) * shared >= least_overlap(sizes[own, None], sizes[None, other], percent))
-            i, j = i + start, j + starts[m]
+            i, j = i + start, other[j]
             left.append(i[i < j])
             right.append(j[i < j])
     return order[np.concatenate(left)], order[np.concatenate(right)]

@@ -6,21 +6,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def pairs_within_keys(rows: DataFrame, find: Callable[[pd.DataFrame, np.ndarray], Iterator[pd.DataFrame]], schema: str,
-                      block_rows: int = 2000) -> DataFrame:
+                      block_rows: int = 2000, weight: Column | None = None) -> DataFrame:
     """What ``find`` returns for the rows of each key, over all their pairs.
 
     ``rows`` has ``key``, ``id`` and what ``find`` needs. The rows of a frequent
     key are dealt into blocks of about ``block_rows`` by their id, and each two
-    blocks meet in a tile of their own, so no task gets all rows of a key.
+    blocks meet in a tile of their own, so no task gets all rows of a key. A row
+    counts as ``weight`` rows if that is given.
     ``find(rows, side)`` gets a tile; pairs count if their ``side`` differs or
     is -1 (a tile of one block).
     """
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    sizes = rows.groupBy("key").agg(F.ceil(F.sum(F.lit(1) if weight is None else weight) / block_rows).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (rows.join(sizes, "key").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
