@@ -2,7 +2,7 @@
 
 Every operator takes either a *Column function* (``Column -> Column``), which
 Spark compiles into the query and keeps in the JVM, or a Python function with
-a declared return type, which runs over Arrow batches in a pandas UDF. Nulls
+a declared return type, which gets its values in Arrow batches. Nulls
 reach Python functions as ``None``. Keyword arguments are forwarded.
 
 Group operators aggregate per key and join the result back instead of
@@ -26,13 +26,8 @@ ColumnFn = Callable[..., Column]
 
 def _python_udf(fn: Callable, return_type: T.DataType, kwargs: Mapping | None):
     kw = dict(kwargs or {})
-
-    @F.pandas_udf(return_type)
-    def apply(*series: pd.Series) -> pd.Series:
-        cols = [s.astype(object).where(s.notna(), None) for s in series]
-        return pd.Series([fn(*vals, **kw) for vals in zip(*cols)])
-
-    return apply
+    # values arrive as stored: pandas would turn integers next to a null into floats
+    return F.udf(lambda *values: fn(*values, **kw), return_type, useArrow=True)
 
 
 def map_values(df: DataFrame, column: str, fn: Callable, out: str,
@@ -60,18 +55,13 @@ def apply_rows(df: DataFrame, columns: Sequence[str], fn: Callable, out: str,
     """Add ``out`` = ``fn(row)``; the row is a dict of ``columns``.
 
     A Column function receives a dict of Columns; a Python function a dict
-    of values (one call per row inside a pandas UDF over a struct).
+    of values.
     """
     if return_type is None:
         return df.withColumn(out, fn({c: F.col(c) for c in columns}, **(kwargs or {})))
-    kw = dict(kwargs or {})
-
-    @F.pandas_udf(return_type)
-    def apply(rows: pd.DataFrame) -> pd.Series:
-        recs = rows.astype(object).where(rows.notna(), None).to_dict("records")
-        return pd.Series([fn(r, **kw) for r in recs])
-
-    return df.withColumn(out, apply(F.struct(*columns)))
+    names = list(columns)
+    apply = _python_udf(lambda *values, **kw: fn(dict(zip(names, values)), **kw), return_type, kwargs)
+    return df.withColumn(out, apply(*names))
 
 
 def apply_columns(df: DataFrame, columns: Sequence[str],

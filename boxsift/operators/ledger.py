@@ -51,8 +51,15 @@ class JobFailed(RuntimeError):
 
 
 def distinct_attempts(rows: DataFrame) -> DataFrame:
-    """Ledger rows with verbatim repeats once (rows equal in job, key, attempt are copies)."""
-    return rows.dropDuplicates(["job", "item_key", "attempt"])
+    """One row per job, key and attempt.
+
+    Copies count once. Where two runs numbered their attempts alike, a success
+    is kept over a failure, then the later row over the earlier one.
+    """
+    keys = ["job", "item_key", "attempt"]
+    rest = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("ok", "committed_at")).alias("_r"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in rows.columns])
 
 
 def finished_keys(rows: DataFrame, job: str | None = None) -> DataFrame:

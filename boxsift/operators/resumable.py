@@ -2,7 +2,7 @@
 ledger has not finished and keeps every finished result.
 
 User functions are plain Python called per value or per row inside
-``mapInPandas`` tasks (one Arrow batch at a time). Each call is wrapped: an
+``mapInArrow`` tasks (one Arrow batch at a time). Each call is wrapped: an
 exception becomes a failed ledger row with its text, never a job failure, so
 one bad input does not stop the others. Results are committed to the ledger
 once, then the operator raises :class:`~boxsift.operators.ledger.JobFailed` if
@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from boxsift.operators import ledger as L
 
 RESULT_SCHEMA = "item_key string, attempt int, ok boolean, value string, error string"
+RESULT_TYPES = pa.schema([("item_key", pa.string()), ("attempt", pa.int32()), ("ok", pa.bool_()),
+                          ("value", pa.string()), ("error", pa.string())])
 
 
 def _encoder(return_type: T.DataType) -> Callable[[object], str | None]:
@@ -60,11 +62,10 @@ def _call_rows(pending: DataFrame, key_col: str, arg_cols: Sequence[str], fn: Ca
     encode = _encoder(return_type)
     kwargs = dict(kwargs)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             out = []
-            records = pdf.to_dict("records")
-            for rec in records:
+            for rec in batch.to_pylist():  # values as stored, whatever else is in the batch
                 try:
                     if as_row:
                         result = fn({c: rec[c] for c in arg_cols}, **kwargs)
@@ -73,10 +74,10 @@ def _call_rows(pending: DataFrame, key_col: str, arg_cols: Sequence[str], fn: Ca
                     out.append((rec["_key"], int(rec["attempt"]), True, encode(result), None))
                 except Exception as err:  # a failing input is a ledger row, not a job failure
                     out.append((rec["_key"], int(rec["attempt"]), False, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=["item_key", "attempt", "ok", "value", "error"])
+            yield pa.RecordBatch.from_pylist([dict(zip(RESULT_TYPES.names, row)) for row in out], RESULT_TYPES)
 
     cols = [F.col(key_col).cast("string").alias("_key"), "attempt", *arg_cols]
-    return pending.select(*cols).mapInPandas(run, RESULT_SCHEMA)
+    return pending.select(*cols).mapInArrow(run, RESULT_SCHEMA)
 
 
 def resumable_map(items: DataFrame, key_col: str, value_col: str, fn: Callable, ledger: L.Ledger,

@@ -46,6 +46,17 @@ def test_python_and_native_paths_agree(spark):
     assert sorted(r["s"] for r in rows.collect()) == [6, 7, 8, 9]
 
 
+def test_python_functions_get_values_as_stored(spark):
+    # a null in the batch and a number that no double holds, made up for the test
+    big = 2 ** 53 + 1
+    df = spark.createDataFrame([(1, 5), (2, None), (3, big)], "id long, v long").coalesce(1)
+    want = {1: "5", 2: "None", 3: str(big)}
+    assert dict(A.map_values(df, "v", str, "s", T.StringType()).select("id", "s").collect()) == want
+    assert dict(A.map_cells(df, ["v"], str, T.StringType()).collect()) == want
+    rows = A.apply_rows(df, ["id", "v"], lambda r: str(r["v"]), "s", T.StringType())
+    assert dict(rows.select("id", "s").collect()) == want
+
+
 def test_observed_counts_in_the_same_pass(spark):
     df = spark.createDataFrame([(1, None), (2, "a"), (2, "a")], "a long, b string")
     out, obs = A.observed(df, "t", expected=5)

@@ -94,3 +94,10 @@ def test_apply_columns_skips_finished(spark, tmp_path):
     out = R.resumable_apply_columns(df, ["a", "b"], F.avg, ledger)
     assert dict((r[0], r[1]) for r in out.collect()) == {"a": 2.0, "b": 2.0}
     assert ledger.rows().count() == 2
+
+
+def test_a_success_outlives_a_failure_of_the_same_attempt(spark, tmp_path):
+    ledger = L.Ledger(spark, str(tmp_path / "ledger"), "job")
+    for ok in (False, True, False):
+        ledger.commit(spark.createDataFrame([("k", 1, ok)], "item_key string, attempt int, ok boolean"))
+    assert [r["ok"] for r in ledger.rows().collect()] == [True]
