@@ -21,11 +21,11 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt uniformly into 40 shards whose row counts differ by one at most."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shards.into_shards(docs, 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    dealt = shards.into_shards(read_table(spark, root, "documents"), 40)
+    text = F.coalesce(F.col("text"), F.lit(""))  # read from the shards, so the digests show what arrived there
+    return dealt.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def _vocabulary(name: str) -> str:
