@@ -1,9 +1,11 @@
 """Group documents whose sets of five-word shingles are similar.
 
-Each set is a point of group counts in an R-tree. The tree's upper level is
-spread over the cluster as tiles: sets that agree on all elements of one
-stretch of the hash range. Two sets that share four fifths of their elements
-agree on many stretches, so they meet in some tile; unlike sets hardly meet.
+Candidates are found by banding: sets meet in a tile if they agree on all
+elements of one stretch of the hash range. Two sets that share four fifths of
+their elements agree on many stretches, so they almost surely meet in some tile;
+unlike sets hardly meet. Within a tile each set is a point of group counts in an
+R-tree, which leaves out pairs that cannot be similar enough. From 32 elements
+on, a pair right at the limit is missed with a chance of up to 1 in 10 million.
 """
 
 from __future__ import annotations
