@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsift.llm import caps, cascade, language, mixing, near_copies, passages, shards, subwords, token_counts
+from boxsift.llm import (alignment, caps, cascade, fingerprints, language, manifest, mixing, near_copies, passages, shards, subwords,
+                         token_counts)
 from boxsift.tables import read_table
 
 
@@ -84,3 +85,30 @@ def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that occurs again in the documents."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document and of an edited copy, and how alike these and the next document are."""
+    return fingerprints.fingerprint_edits(read_table(spark, root, "documents"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest over all documents, checked against a copy in which a fifth of them lost its capitals."""
+    docs = read_table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = ("doc_id", "source", "lang", "n_chars")
+    lowered = manifest.digest_of(*columns, F.translate("text", capitals, capitals.lower()))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lowered)
+    proven = manifest.prove_rows(manifest.build_manifest(docs, manifest.digest_of(*columns, "text"), altered))
+    return proven.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified")
+
+
+def align_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How two vocabularies cut every document, and how common its pairs of overlapping tokens are in the corpus."""
+    docs = read_table(spark, root, "documents")
+    paths = _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    aligned = alignment.align_texts(docs, *paths)
+    sums = alignment.link_statistics(aligned, len(alignment.vocabularies(*paths)[1].tokens))
+    none = F.lit(0).cast("long")
+    return aligned.join(sums, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", none).alias("n_best"),
+                                                    F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
