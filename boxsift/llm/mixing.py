@@ -128,4 +128,4 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
 def _short(size: str, gap: str):
     """Short enough that a few such documents fill the gap closely."""
-    return F.col(size) * 8 <= F.col(gap)
+    return (F.col(gap) > 0) & (F.col(size) * 8 <= F.col(gap))

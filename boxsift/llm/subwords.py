@@ -24,7 +24,7 @@ SPACE = "▁"  # stands for a space inside pieces
 _MARK = SPACE.encode()
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: text bytes encoded at a time, and words remembered per worker
-BATCH, REMEMBERED = 4 << 20, 600_000
+BATCH, REMEMBERED = 512 << 10, 200_000
 
 
 class CharacterMap:
