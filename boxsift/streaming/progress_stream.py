@@ -9,23 +9,21 @@ checkpoint folder, so a stopped query restarts where it stopped.
 * :func:`dedup_events`   – each event once (append).
 * :func:`snapshots`      – one reading per task and fixed interval (append).
 * :func:`task_sessions`  – activity sessions split at silences (append).
-* :func:`live_progress`  – count, rate and ETA per task, kept in per-task
-  state with ``applyInPandasWithState`` (update).
+
+Count, rate and ETA per task and alerts for silent tasks need state of their
+own; see :mod:`boxsift.streaming.task_state`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from boxsift.streaming.changes import batch_writer
 
 WATERMARK = "3 hours"
-STARTS = ("open", "reset")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def dedup_events(events: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -57,95 +55,22 @@ def task_sessions(events: DataFrame, gap: str = "10 seconds", delay: str = WATER
                       "events", "items")
 
 
-LIVE_SCHEMA = ("task string, events long, run int, n double, total double, elapsed_s double, rate double, "
-               "eta_s double, last_ts timestamp")
-_STATE_SCHEMA = ("events long, run int, n double, total_raw double, exceeded boolean, start_us long, "
-                 "pause_us long, prev_us long, prev_seq long, started boolean, pending string")
-_PENDING_COLS = ["event_id", "seq", "tus", "kind", "delta", "total"]
-
-
-def _fold(state: dict, rows: pd.DataFrame) -> dict:
-    """Advance a task's summary over rows sorted by (ts, seq)."""
-    s = dict(state)
-    for r in rows.itertuples(index=False):
-        tus, kind = int(r.tus), r.kind
-        delta = 0.0 if pd.isna(r.delta) else float(r.delta)
-        if not s["started"]:
-            s["started"], s["start_us"] = True, tus
-        if kind in STARTS:
-            s["run"] += 1
-            s["n"] = delta if kind == "open" else 0.0
-            s["start_us"], s["pause_us"] = tus, 0
-            tot = None if pd.isna(r.total) else float(r.total)
-            s["total_raw"] = tot if tot is not None and abs(tot) != float("inf") else None
-            s["exceeded"] = False
-        elif kind == "update":
-            s["n"] += delta
-        elif kind == "unpause" and s["prev_us"] is not None:
-            s["pause_us"] += tus - s["prev_us"]
-        if s["total_raw"] is not None and s["n"] >= s["total_raw"] + 0.5:
-            s["exceeded"] = True
-        s["events"] += 1
-        s["prev_us"], s["prev_seq"] = tus, int(r.seq)
-    return s
-
-
-def _view(task: str, s: dict) -> tuple:
-    total = None if s["exceeded"] else s["total_raw"]
-    elapsed = (s["prev_us"] - s["start_us"] - s["pause_us"]) / 1_000_000.0
-    rate = s["n"] / elapsed if elapsed != 0 else None
-    eta = (total - s["n"]) / rate if total is not None and rate not in (None, 0) else None
-    return (task, s["events"], s["run"], s["n"], total, elapsed, rate, eta,
-            pd.Timestamp(s["prev_us"], unit="us", tz="UTC"))
-
-
-def live_progress(events: DataFrame, horizon_seconds: int = 3 * 3600) -> DataFrame:
-    """Live per-task values of the batch progress metrics at the last event.
-
-    State per task: a summary of settled events plus the events of the last
-    ``horizon_seconds`` (by ts) kept sorted, so late events within the
-    horizon are placed by ``(ts, seq)``, not by arrival. Repeats are dropped by
-    ``event_id`` within the horizon and by position behind it.
-    """
-    rows = events.select("task", "event_id", "seq", F.unix_micros("ts").alias("tus"), "kind", "delta", "total")
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (task,) = key
-        if state.exists:
-            (events_, run, n, total_raw, exceeded, start_us, pause_us, prev_us, prev_seq, started,
-             pending) = state.get
-            s = dict(events=events_, run=run, n=n, total_raw=total_raw, exceeded=exceeded, start_us=start_us,
-                     pause_us=pause_us, prev_us=prev_us, prev_seq=prev_seq, started=started)
-            buf = pd.read_json(pending, orient="split") if pending else pd.DataFrame(columns=_PENDING_COLS)
-        else:
-            s = dict(events=0, run=0, n=0.0, total_raw=None, exceeded=False, start_us=None, pause_us=0,
-                     prev_us=None, prev_seq=None, started=False)
-            buf = pd.DataFrame(columns=_PENDING_COLS)
-        new = pd.concat([b[_PENDING_COLS] for b in batches], ignore_index=True)
-        if s["prev_us"] is not None:  # behind the settled part: too late or a repeat
-            settled = (new["tus"] < s["prev_us"]) | ((new["tus"] == s["prev_us"]) & (new["seq"] <= s["prev_seq"]))
-            new = new[~settled]
-        buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
-        buf = buf.drop_duplicates("event_id").sort_values(["tus", "seq"], kind="stable")
-        if len(buf):
-            cut = int(buf["tus"].max()) - horizon_seconds * 1_000_000
-            done, buf = buf[buf["tus"] < cut], buf[buf["tus"] >= cut]
-            s = _fold(s, done)
-        view = _fold(s, buf)
-        state.update((s["events"], s["run"], s["n"], s["total_raw"], s["exceeded"], s["start_us"],
-                      s["pause_us"], s["prev_us"], s["prev_seq"], s["started"],
-                      buf.to_json(orient="split", index=False) if len(buf) else ""))
-        if view["started"]:
-            yield pd.DataFrame([_view(task, view)], columns=[c.split()[0] for c in LIVE_SCHEMA.split(", ")])
-
-    return rows.groupBy("task").applyInPandasWithState(
-        update, LIVE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
 def run_to_table(stream: DataFrame, table: str, checkpoint: str, mode: str = "append",
                  available_now: bool = True):
-    """Start ``stream`` into a change-log table; returns the started query."""
+    """Start ``stream`` into a change-log table; returns the started query.
+
+    State is kept in RocksDB, which holds more than a worker's memory.
+    """
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    try:
+        return writer.start()
+    finally:  # a started query has its own copy of the settings
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from boxsift.operators import ledger as L
 from boxsift.operators import progress as P
-from boxsift.streaming import changes, ledger_stream, progress_stream
+from boxsift.streaming import changes, ledger_stream, progress_stream, task_state
 from tests.compare import bag
 
 
@@ -40,14 +41,53 @@ def _run_twice(spark, df, order_col, build, mode, keys, tmp_path):
     return changes.read_current(spark, table, keys)
 
 
-def test_live_progress_survives_a_restart(spark, sf_small, tmp_path):
-    log = spark.read.parquet(f"{sf_small}/progress_log.parquet")
-    got = _run_twice(spark, log, "received_at", progress_stream.live_progress, "update", ["task"], tmp_path)
-    want = P.last_per_task(P.progress_metrics(log)).select(
+def _live(spark, log, tmp_path):
+    return task_state.current_progress(_run_twice(spark, log, "received_at", task_state.live_segments, "update", ["task", "bucket"], tmp_path))
+
+
+def _batch(log):
+    return P.last_per_task(P.progress_metrics(log)).select(
         "task", "events", "run", "n", F.col("total_known").alias("total"), "elapsed_s", "rate", "eta_s",
         F.col("ts").alias("last_ts"))
-    cols = want.columns
-    assert bag([tuple(r) for r in got.select(*cols).collect()]) == bag([tuple(r) for r in want.collect()])
+
+
+def _same(got, want):
+    assert bag([tuple(r) for r in got.select(*want.columns).collect()]) == bag([tuple(r) for r in want.collect()])
+
+
+def test_live_progress_survives_a_restart(spark, sf_small, tmp_path):
+    log = spark.read.parquet(f"{sf_small}/progress_log.parquet")
+    _same(_live(spark, log, tmp_path), _batch(log))
+
+
+EVENTS = "event_id long, task string, seq long, ts timestamp, received_at timestamp, kind string, delta double, total double, unit string"
+
+
+def _events(spark, rows):
+    """Events made up for the test: (task, seq, second it happened, second it was received, kind, delta, total)."""
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(i, task, seq, at + dt.timedelta(seconds=happened), at + dt.timedelta(seconds=received), kind, delta, total, "it")
+                                  for i, (task, seq, happened, received, kind, delta, total) in enumerate(rows)], EVENTS)
+
+
+def test_an_event_days_late_changes_the_result(spark, tmp_path):
+    rows = [("a", 0, 0, 0, "open", 0.0, 100.0), ("a", 2, 40_000, 40_000, "update", 5.0, None), ("a", 3, 90_000, 90_000, "unpause", None, None),
+            ("a", 4, 90_010, 90_010, "update", 7.0, None), ("b", 0, 5, 50_000, "update", 2.0, None),
+            ("a", 1, 30, 200_000, "reset", None, 9.0), ("a", 5, 20, 200_001, "update", 50.0, None), ("b", 1, 1, 200_002, "open", 1.0, float("inf"))]
+    log = _events(spark, rows)
+    log = log.union(log.where("seq = 1"))
+    found = _live(spark, log, tmp_path)
+    _same(found, _batch(log))
+    assert {r["task"]: (r["run"], r["n"], r["total"]) for r in found.collect()} == {"a": (2, 12.0, None), "b": (1, 3.0, None)}
+
+
+def test_a_silent_task_is_reported_without_another_event(spark, tmp_path):
+    rows = [("quiet", 0, 0, 0, "open", 0.0, None), ("quiet", 1, 1, 1, "update", 3.0, None), ("done", 0, 0, 2, "update", 1.0, None), ("done", 1, 0, 3, "close", None, None),
+            ("busy", 0, 0, 5, "update", 1.0, None), ("busy", 1, 0, 15, "update", 1.0, None), ("busy", 2, 0, 40, "update", 1.0, None), ("clock", 0, 0, 60, "close", None, None)]
+    found = _run_twice(spark, _events(spark, rows), "received_at", task_state.stall_alerts, "update", ["task", "silent_since"], tmp_path)
+    seconds = [(F.unix_seconds(c) - 1_772_409_600).alias(c) for c in ("silent_since", "alert_at", "resumed_at")]
+    assert sorted((r["task"], r["silent_since"], r["alert_at"], r["items"], r["resumed_at"] or 0) for r in found.select("task", "items", *seconds).collect()) == \
+        [("busy", 15, 25, 2.0, 40), ("busy", 40, 50, 3.0, 0), ("quiet", 1, 11, 3.0, 0)]
 
 
 def test_ledger_upserts_survive_a_restart(spark, sf_small, tmp_path):
