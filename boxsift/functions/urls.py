@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 #: File names that cannot be written as a file inside the images folder.
 UNUSABLE_FILE_NAMES = ("", ".", "..")
 
+#: Longest file name, in bytes, that common file systems take.
+MAX_NAME_BYTES = 255
+
 #: Statuses after which a request is worth repeating (besides no answer at all).
 RETRYABLE_STATUS = 429
 
@@ -30,8 +33,10 @@ def output_path(name: str | Column, folder: str = "images") -> Column:
     return F.concat(F.lit(folder + "/"), _col(name))
 
 
-def is_valid_file_name(name: str | Column) -> Column:
-    return ~_col(name).isin(*UNUSABLE_FILE_NAMES)
+def is_valid_file_name(name: str | Column, max_bytes: int | None = None) -> Column:
+    """Whether a file of that name can lie in the images folder; ``max_bytes`` limits its UTF-8 length."""
+    usable = ~_col(name).isin(*UNUSABLE_FILE_NAMES)
+    return usable if max_bytes is None else usable & (F.octet_length(_col(name)) <= max_bytes)
 
 
 def host(url: str | Column) -> Column:

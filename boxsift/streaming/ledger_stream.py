@@ -16,7 +16,7 @@ from boxsift.operators import ledger as L
 from boxsift.operators import selection as S
 from boxsift.plans import dataset as D
 from boxsift.sources import blobs
-from boxsift.sources.fetch import RateLimit, schedule_requests
+from boxsift.sources.fetch import RateLimit, next_window, schedule_requests
 from boxsift.streaming.changes import batch_writer
 
 REPEAT_HORIZON = "1 hour"
@@ -80,7 +80,7 @@ def download_batches(spark: SparkSession, labels: DataFrame, boxes: DataFrame, f
         m = L.pending_work(m, "OriginalURL", ledger.rows()).withColumn("file_name", U.file_name("OriginalURL"))
         m = D.materialise(m, f"{work}/manifest-{dt.datetime.now(dt.timezone.utc):%H%M%S%f}")
         req = m.select(F.col("OriginalURL").alias("url"), "ImageID").withColumn("attempt", F.lit(1))
-        scheduled = schedule_requests(req, ["ImageID", "url"], rate, dt.datetime.now(dt.timezone.utc))
+        scheduled = schedule_requests(req, ["ImageID", "url"], rate, next_window(rate))
         answers = D.fetch_once(scheduled, fetcher, f"{work}/answers-{batch_id}-{dt.datetime.now():%H%M%S%f}")
         rows = m.join(answers.select(F.col("url").alias("OriginalURL"), "slot", "status",
                                      F.length("content").cast("bigint").alias("body_bytes")), "OriginalURL", "left")
