@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxsift.operators.joins import broadcast_if_small
+from boxsift.operators.progress import cut_lineage
+from boxsift.operators.sequence import keyed_scan
+
 ColumnFn = Callable[..., Column]
 
 
@@ -79,6 +83,35 @@ def apply_columns(df: DataFrame, columns: Sequence[str],
     return one.select(rows.alias("_r")).select("_r.*")
 
 
+def map_columns(df: DataFrame, columns: Sequence[str], fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Turn whole columns into new columns of equal length, in place.
+
+    ``fn`` gets every column's distinct non-null values with their frequency,
+    ``(column, value, n)``, and returns ``(column, value, result)``. A whole
+    column is so seen by one distributed job instead of one task; nulls stay
+    null.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    values = df.select(cells.alias("c")).select("c.*").where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("n"))
+    results = cut_lineage(fn(values))
+    out = df
+    for i, c in enumerate(columns):
+        own = results.where(F.col("column") == c).select(F.col("value").alias(f"_value{i}"), F.col("result").alias(f"_result{i}"))
+        out = out.join(broadcast_if_small(own), F.col(c) == F.col(f"_value{i}"), "left")
+    replaced = {c: F.col(f"_result{i}").alias(c) for i, c in enumerate(columns)}
+    return out.select(*[replaced.get(c, F.col(c)) for c in df.columns])
+
+
+def percentile_rank(values: DataFrame) -> DataFrame:
+    """For :func:`map_columns`: the share of a column's values that are at most as large; equal values are equal."""
+    finite = F.when(~F.isnan("value") & (F.abs("value") != float("inf")), F.col("value"))
+    ends = values.groupBy("column").agg(F.min(finite).alias("low"), F.max(finite).alias("high"), F.sum("n").alias("total"))  # one row per column
+    place = F.when(F.col("value") > F.col("high"), 1001).when(F.col("value") < F.col("low"), -1) \
+        .otherwise(F.coalesce(F.floor((F.col("value") - F.col("low")) / F.nullif(F.col("high") - F.col("low"), F.lit(0.0)) * 1000), F.lit(0)))
+    ranked = keyed_scan(values.join(F.broadcast(ends), "column"), ["column"], ["value"], place, sums={"upto": F.col("n")})
+    return ranked.select("column", "value", (F.col("upto") / F.col("total")).alias("result"))
+
+
 def group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
     """Reduce each group with named Column aggregates (native, partial-aggregated)."""
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
