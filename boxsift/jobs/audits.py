@@ -116,3 +116,21 @@ def rank_columns(spark: SparkSession, root: str) -> DataFrame:
 RANK_COLUMNS_SQL = "SELECT ImageID, LabelName, " + ", ".join(
     f"CASE WHEN {c} IS NOT NULL THEN count({c}) OVER (ORDER BY {c} RANGE UNBOUNDED PRECEDING) / CAST(count({c}) OVER () AS DOUBLE) END AS {c}"
     for c in CORNERS) + " FROM box_annotations"
+
+
+def same_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """Pictures under several ids or in several subsets, so that none is both trained on and tested."""
+    return audits.same_pictures(*_tables(spark, root, T.CATALOG))
+
+
+SAME_PICTURES_SQL = """
+WITH RECURSIVE k AS (SELECT ImageID, 'url ' || OriginalURL AS k FROM image_catalog WHERE OriginalURL IS NOT NULL
+                     UNION SELECT ImageID, 'md5 ' || OriginalMD5 FROM image_catalog WHERE OriginalMD5 IS NOT NULL),
+f AS (SELECT k, min(ImageID) AS first FROM k GROUP BY k),
+l AS (SELECT ImageID AS a, first AS b FROM k JOIN f USING (k) WHERE ImageID <> first UNION SELECT first, ImageID FROM k JOIN f USING (k) WHERE ImageID <> first),
+r AS (SELECT a AS id, a AS reached FROM l UNION SELECT r.id, l.b FROM r JOIN l ON l.a = r.reached),
+n AS (SELECT i.ImageID, coalesce(p.picture, i.ImageID) AS picture, i.Subset
+      FROM image_catalog i LEFT JOIN (SELECT id, min(reached) AS picture FROM r GROUP BY id) p ON p.id = i.ImageID),
+s AS (SELECT picture, count(DISTINCT ImageID) AS images, list_sort(list(DISTINCT Subset)) AS subsets FROM n GROUP BY picture)
+SELECT DISTINCT n.ImageID, n.picture, s.images, s.subsets FROM n JOIN s ON s.picture = n.picture WHERE s.images > 1 OR len(s.subsets) > 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxsift.functions import urls as U
+from boxsift.operators.components import connected_components
 from boxsift.operators.joins import broadcast_if_small
 from boxsift.operators.profiling import category_boxes, first_answers
 from boxsift.operators.selection import dictionary
@@ -100,3 +101,26 @@ def image_credits(catalog: DataFrame, files: DataFrame) -> DataFrame:
         return F.when(text != "", text).alias(name)
 
     return catalog.join(files, "OriginalURL").select("file_name", "OriginalURL", line("Title"), line("Author"), "AuthorProfileURL", "License", "OriginalLandingURL").distinct()
+
+
+def same_pictures(catalog: DataFrame) -> DataFrame:
+    """``(ImageID, picture, images, subsets)`` of pictures listed under several ids or in several subsets.
+
+    Ids show one picture if they share a URL or a checksum, or are connected by
+    others that do. ``picture`` is its smallest id. Each id is linked only with
+    the smallest one that has the same value, so a placeholder behind very many
+    ids adds one link per id.
+    """
+    listed = catalog.where(F.col("ImageID").isNotNull())
+
+    def links(column: str) -> DataFrame:
+        keyed = listed.where(F.col(column).isNotNull()).select("ImageID", F.col(column).alias("shared")).distinct()
+        first = keyed.groupBy("shared").agg(F.min("ImageID").alias("first"), F.count("*").alias("ids")).where("ids > 1")
+        return keyed.join(first, "shared").select("ImageID", "first")
+
+    found = connected_components(links("OriginalURL").union(links("OriginalMD5")), "ImageID", "first")
+    named = (listed.select("ImageID", "Subset").distinct().join(found.withColumnRenamed("id", "ImageID"), "ImageID", "left")
+             .select("ImageID", "Subset", F.coalesce("component", "ImageID").alias("picture")))
+    pictures = named.groupBy("picture").agg(F.count_distinct("ImageID").alias("images"), F.sort_array(F.collect_set("Subset")).alias("subsets"))
+    return (named.select("ImageID", "picture").distinct().join(pictures.where("images > 1 or size(subsets) > 1"), "picture")
+            .select("ImageID", "picture", "images", "subsets"))

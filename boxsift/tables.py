@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxsift.session import new_run_dir
+
 #: The job's own inputs: label dictionary, boxes, image catalog, recorded host
 #: answers, an earlier run's ledger and the workers' progress log.
 LABELS = "class_names"
@@ -22,3 +24,14 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and read it back.
+
+    This cuts the lineage, survives lost executors and gives the optimizer the
+    real size, so joins with small results become broadcasts by themselves.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

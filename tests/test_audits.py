@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from boxsift.jobs import audits, dataset, progress
 from boxsift.operators import apply as A
-from boxsift.operators.audits import reconcile_ledger, repeated_bodies
+from boxsift.operators.audits import reconcile_ledger, repeated_bodies, same_pictures
 from tests.compare import assert_same_bag
 from tests.conftest import duck_views
 
 CASES = [(getattr(audits, name), getattr(audits, f"{name.upper()}_SQL")) for name in (
-    "category_pairs_boxes", "category_licenses", "repeated_bodies", "reconcile_ledger", "match_boxes_to_images", "export_credits", "rank_columns")]
+    "category_pairs_boxes", "category_licenses", "repeated_bodies", "reconcile_ledger", "match_boxes_to_images", "export_credits", "rank_columns", "same_pictures")]
 CASES += [(progress.transfer_report, progress.TRANSFER_REPORT_SQL), (progress.eta_accuracy, progress.ETA_ACCURACY_SQL),
           (dataset.build_dataset_ndata, dataset.BUILD_DATASET_NDATA_SQL), (dataset.extend_dataset, dataset.EXTEND_DATASET_SQL)]
 
@@ -53,3 +53,13 @@ def test_the_verdict_can_be_a_python_function(spark):
     ledger = spark.createDataFrame([("job", "v", True)], "job string, item_key string, ok boolean")
     found = reconcile_ledger(catalog, responses, ledger, "job", F.udf(lambda done, usable: f"{done}/{usable}"))
     assert {r["OriginalURL"]: r["verdict"] for r in found.collect()} == {"u": "None/True", "v": "True/False"}
+
+
+def test_one_picture_through_a_chain_of_shared_urls_and_checksums(spark):
+    # made-up catalog: a-b share a URL, b-c a checksum, c-d a URL; e is in two subsets; f and g only lack a URL
+    rows = [("b", "u1", "m2", "train"), ("a", "u1", "m1", "train"), ("c", "u3", "m2", "test"), ("d", "u3", "m4", "test"), ("d", "u3", "m4", "test"),
+            ("e", "u5", "m5", "train"), ("e", "u5", "m5", "validation"), ("f", None, "m6", "train"), ("g", None, "m7", "train")]
+    catalog = spark.createDataFrame(rows, "ImageID string, OriginalURL string, OriginalMD5 string, Subset string")
+    found = {r["ImageID"]: (r["picture"], r["images"], r["subsets"]) for r in same_pictures(catalog).collect()}
+    assert found == {**dict.fromkeys("abcd", ("a", 4, ["test", "train"])), "e": ("e", 1, ["train", "validation"])}
+    assert same_pictures(catalog.limit(0)).count() == 0
