@@ -184,3 +184,22 @@ FROM (SELECT DISTINCT * FROM work_ledger WHERE job = '{FETCH_JOB}')
 WHERE item_key NOT IN (SELECT OriginalURL FROM image_catalog WHERE OriginalURL IS NOT NULL)
 GROUP BY job, item_key
 """
+
+
+def compact_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the recorded attempts into a snapshot; per job and hour, how many results it keeps."""
+    rows = L.distinct_attempts(TB.read_table(spark, root, TB.LEDGER))
+    ledger = L.Ledger(spark, new_run_dir(spark, "ledger"), FETCH_JOB)
+    ledger.commit(rows)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("committed_at") / 3600) * 3600).alias("commit_hour")
+    results = rows.groupBy("job", hour).agg(F.count("*").alias("results"))
+    kept = spark.read.parquet(ledger.compact()).groupBy("job", hour).agg(F.count("*").alias("kept"))
+    return results.join(kept, ["job", "commit_hour"], "left").select("job", "commit_hour", "results", F.coalesce("kept", F.lit(0)).alias("kept"))
+
+
+COMPACT_LEDGER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM work_ledger),
+k AS (SELECT *, attempt = max(attempt) OVER w OR (ok AND attempt = max(CASE WHEN ok THEN attempt END) OVER w) AS keep
+      FROM d WINDOW w AS (PARTITION BY job, item_key))
+SELECT job, date_trunc('hour', committed_at) AS commit_hour, count(*) AS results, count(*) FILTER (keep) AS kept FROM k GROUP BY ALL
+"""

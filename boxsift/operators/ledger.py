@@ -9,7 +9,8 @@ It lives in shared storage as ``<path>/gen-<n>/commit-<id>/`` Parquet folders.
 Each commit is one Spark write into a fresh folder: a failed write commits
 nothing (Spark's committer only publishes finished tasks), and earlier commits
 stay readable. A restart opens the next generation; older generations are kept
-but no longer read. Results from elsewhere (an earlier run recorded as a
+but no longer read. A snapshot folds the commits of a long-lived ledger into the rows
+that its readers need and is read in their place. Results from elsewhere (an earlier run recorded as a
 table) can be given as ``base`` rows of generation 0.
 
 Resume is by key, never by position: a key is *finished* once any attempt is
@@ -39,6 +40,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+#: A snapshot's rows also say how many attempts, and failed ones, of their key it left out.
+SNAPSHOT_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("folded", T.LongType()), T.StructField("folded_failures", T.LongType())])
 
 
 class JobFailed(RuntimeError):
@@ -57,9 +60,35 @@ def distinct_attempts(rows: DataFrame) -> DataFrame:
     is kept over a failure, then the later row over the earlier one.
     """
     keys = ["job", "item_key", "attempt"]
-    rest = [c for c in rows.columns if c not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("ok", "committed_at")).alias("_r"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_r.{c}") for c in rows.columns])
+    folded = [c for c in ("folded", "folded_failures") if c in rows.columns]
+    rest = [c for c in rows.columns if c not in keys + folded]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("ok", "committed_at")).alias("_r"), *[F.max(c).alias(c) for c in folded])
+    return best.select(*[F.col(c) if c in keys + folded else F.col(f"_r.{c}") for c in rows.columns])
+
+
+def _left_out(rows: DataFrame, column: str) -> Column:
+    """Per key, what a snapshot among ``rows`` left out; one row of each key says so."""
+    return F.coalesce(F.max(column), F.lit(0)) if column in rows.columns else F.lit(0)
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Of each key the latest attempt and the latest success, with the numbers of attempts left out.
+
+    Every reader in this module gives the same result from these rows as from
+    all of them, but for the first commit time. Compacting again changes nothing.
+    """
+    d = distinct_attempts(rows)
+    row = F.struct(*LEDGER_COLUMNS)
+    ok = F.col("ok")
+    keys = d.groupBy("job", "item_key").agg(
+        F.max_by(row, "attempt").alias("latest"), F.max(F.when(ok, F.struct("attempt", row.alias("row")))).alias("success"),
+        (F.count("*") + _left_out(d, "folded")).alias("attempts"), (F.count_if(~ok) + _left_out(d, "folded_failures")).alias("failures"))
+    both = F.col("success").isNotNull() & ~F.col("latest.ok")
+    kept = keys.select("latest", "attempts", "failures", F.explode(
+        F.when(both, F.array("latest", "success.row")).otherwise(F.array("latest"))).alias("row"), F.when(both, 2).otherwise(1).alias("rows"))
+    first = F.col("row.attempt") == F.col("latest.attempt")
+    return kept.select("row.*", F.when(first, F.col("attempts") - F.col("rows")).otherwise(0).cast("long").alias("folded"),
+                       F.when(first, F.col("failures") - (~F.col("latest.ok")).cast("long")).otherwise(0).cast("long").alias("folded_failures"))
 
 
 def finished_keys(rows: DataFrame, job: str | None = None) -> DataFrame:
@@ -72,7 +101,7 @@ def attempt_counts(rows: DataFrame, job: str | None = None) -> DataFrame:
     """``(item_key, attempts, done)``: distinct attempts so far and whether any was ok."""
     r = rows if job is None else rows.where(F.col("job") == job)
     return (r.groupBy("item_key")
-            .agg(F.count_distinct("attempt").alias("attempts"), F.max(F.col("ok").cast("int")).alias("_ok"))
+            .agg((F.count_distinct("attempt") + _left_out(r, "folded")).alias("attempts"), F.max(F.col("ok").cast("int")).alias("_ok"))
             .select("item_key", "attempts", (F.col("_ok") == 1).alias("done")))
 
 
@@ -101,7 +130,7 @@ def stale_keys(rows: DataFrame, items: DataFrame, key_col: str, job: str) -> Dat
     keys = items.select(F.col(key_col).alias("item_key"))
     stale = d.join(keys, "item_key", "left_anti")
     return stale.groupBy("job", "item_key").agg(
-        F.count("*").alias("attempts"), (F.max(F.col("ok").cast("int")) == 1).alias("ever_ok"),
+        (F.count("*") + _left_out(d, "folded")).alias("attempts"), (F.max(F.col("ok").cast("int")) == 1).alias("ever_ok"),
         F.max("committed_at").alias("last_committed"))
 
 
@@ -121,7 +150,7 @@ def failure_report(rows: DataFrame) -> DataFrame:
     d = distinct_attempts(rows)
     agg = d.groupBy("job", "item_key").agg(
         F.max_by(F.struct("attempt", "ok", "error", "run_id", "committed_at"), F.col("attempt")).alias("_l"),
-        F.sum((~F.col("ok")).cast("int")).alias("_fails"))
+        (F.count_if(~F.col("ok")) + _left_out(d, "folded_failures")).alias("_fails"))
     failed = agg.where(~F.col("_l.ok"))
     return failed.select("job", "item_key", F.col("_l.attempt").alias("attempt"),
                          F.col("_l.error").alias("error"), F.col("_l.run_id").alias("run_id"),
@@ -136,7 +165,7 @@ def merge_ledger(rows: DataFrame) -> DataFrame:
     """
     d = distinct_attempts(rows)
     agg = d.groupBy("job", "item_key").agg(
-        F.count("*").alias("attempts"),
+        (F.count("*") + _left_out(d, "folded")).alias("attempts"),
         F.max_by(F.struct("attempt", "ok", "value", "error"), F.col("attempt")).alias("_l"),
         F.max(F.col("ok").cast("int")).alias("_ever"),
         F.min("committed_at").alias("first_committed"),
@@ -206,15 +235,48 @@ class Ledger:
             parts.append(self.base.select(*LEDGER_COLUMNS))
         dirs = _complete_dirs(self._gen_dir(gen)) if gen > 0 or self._generations() else []
         if dirs:
-            parts.append(self.spark.read.schema(LEDGER_SCHEMA).parquet(*dirs).select(*LEDGER_COLUMNS))
+            parts.append(self._committed(gen, dirs))
         if not parts:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(p, allowMissingColumns=True)
         return distinct_attempts(out.where(F.col("job") == self.job))
 
+    def _committed(self, gen: int, dirs: list[str]) -> DataFrame:
+        """The rows of some commits; those that the newest whole snapshot replaces are read from it."""
+        import pyarrow.fs as pafs
+
+        fs, base = _fs(self._gen_dir(gen))
+        found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        for name in sorted((i.base_name for i in found if i.base_name.startswith("snapshot-")), reverse=True):
+            if fs.get_file_info(f"{base}/{name}/rows/_SUCCESS").type == pafs.FileType.File:
+                with fs.open_input_stream(f"{base}/{name}/commits.txt") as f:
+                    replaced = set(f.read().decode().split("\n"))
+                newer = [d for d in dirs if d.rsplit("/", 1)[-1] not in replaced]
+                return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self._gen_dir(gen)}/{name}/rows", *newer)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*dirs)
+
     # writing -----------------------------------------------------------
+    def compact(self) -> str | None:
+        """Fold all commits of the current generation into a snapshot; returns its folder, none without commits.
+
+        The snapshot lists the commits that it replaces, so commits made
+        meanwhile still count. Until its last file is written it is not read.
+        """
+        gen = self.generation
+        dirs = _complete_dirs(self._gen_dir(gen))
+        if not dirs:
+            return None
+        now = dt.datetime.now(dt.timezone.utc)
+        target = f"{self._gen_dir(gen)}/snapshot-{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        fs, base = _fs(target)
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base}/commits.txt") as f:
+            f.write("\n".join(d.rsplit("/", 1)[-1] for d in dirs).encode())
+        compacted(self._committed(gen, dirs)).write.parquet(f"{target}/rows")
+        return f"{target}/rows"
+
     def commit(self, results: DataFrame, run_id: str | None = None) -> str:
         """Append attempt rows ``(item_key, attempt, ok, value, error)``.
 

@@ -23,6 +23,7 @@ CASES = [
     (J.resumable_apply_rows, J.RESUMABLE_APPLY_ROWS_SQL),
     (J.resumable_apply_columns, J.RESUMABLE_APPLY_COLUMNS_SQL),
     (J.stale_ledger_keys, J.STALE_LEDGER_KEYS_SQL),
+    (J.compact_ledger, J.COMPACT_LEDGER_SQL),
 ]
 
 
@@ -101,3 +102,30 @@ def test_a_success_outlives_a_failure_of_the_same_attempt(spark, tmp_path):
     for ok in (False, True, False):
         ledger.commit(spark.createDataFrame([("k", 1, ok)], "item_key string, attempt int, ok boolean"))
     assert [r["ok"] for r in ledger.rows().collect()] == [True]
+
+
+def test_a_snapshot_reads_like_its_commits(spark, tmp_path):
+    ledger = L.Ledger(spark, str(tmp_path), "job")
+    assert ledger.compact() is None
+
+    def commit(*rows):
+        ledger.commit(spark.createDataFrame(rows, "item_key string, attempt int, ok boolean, value string"))
+
+    def reports():
+        rows = ledger.rows()
+        found = (L.partial_results(rows, "job"), L.failure_report(rows), L.attempt_counts(rows), L.finished_keys(rows))
+        return [sorted(map(str, df.collect())) for df in found]
+
+    commit(("a", 1, False, None), ("b", 1, False, None), ("c", 1, True, "x"))
+    commit(("a", 2, False, None), ("b", 2, True, "y"), ("c", 2, False, None))
+    commit(("a", 3, False, None), ("b", 3, True, "z"), ("c", 3, False, None))
+    before = reports()
+    kept = spark.read.parquet(ledger.compact())
+    assert reports() == before and kept.count() == 4
+    again = spark.read.parquet(ledger.compact())
+    assert reports() == before and again.exceptAll(kept).count() == 0 and again.count() == 4
+    # a compaction that broke off before its last file is not read; later commits count
+    (tmp_path / "gen-000001" / "snapshot-99999999" / "rows").mkdir(parents=True)
+    assert reports() == before
+    commit(("a", 4, True, "w"))
+    assert {r["item_key"]: (r["attempts"], r["done"]) for r in L.attempt_counts(ledger.rows()).collect()} == {"a": (4, True), "b": (3, True), "c": (3, True)}
