@@ -2,21 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from boxsift.session import new_run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared work folder and read it back.
-
-    This cuts the lineage, survives lost executors and gives the optimizer the
-    real size, so joins with small results become broadcasts by themselves.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from boxsift.tables import written
 
 
 def replacing(df: DataFrame, columns: dict) -> DataFrame:
@@ -24,3 +12,6 @@ def replacing(df: DataFrame, columns: dict) -> DataFrame:
     lowered = {c.lower() for c in columns}
     kept = [df[f"`{c.replace('`', '``')}`"] for c in df.columns if c.lower() not in lowered]
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
+
+
+__all__ = ["replacing", "written"]
