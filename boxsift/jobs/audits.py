@@ -134,3 +134,20 @@ n AS (SELECT i.ImageID, coalesce(p.picture, i.ImageID) AS picture, i.Subset
 s AS (SELECT picture, count(DISTINCT ImageID) AS images, list_sort(list(DISTINCT Subset)) AS subsets FROM n GROUP BY picture)
 SELECT DISTINCT n.ImageID, n.picture, s.images, s.subsets FROM n JOIN s ON s.picture = n.picture WHERE s.images > 1 OR len(s.subsets) > 1
 """
+
+
+def double_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Boxes that mark one object twice, often because several annotation sources drew it."""
+    return audits.double_boxes(*_tables(spark, root, T.BOXES))
+
+
+DOUBLE_BOXES_SQL = """
+WITH o AS (SELECT DISTINCT ImageID, LabelName, Source, XMin, XMax, YMin, YMax FROM box_annotations
+           WHERE isfinite(XMin) AND isfinite(XMax) AND isfinite(YMin) AND isfinite(YMax) AND XMin < XMax AND YMin < YMax),
+p AS (SELECT a.*, greatest(least(a.XMax, b.XMax) - greatest(a.XMin, b.XMin), 0) * greatest(least(a.YMax, b.YMax) - greatest(a.YMin, b.YMin), 0) AS shared,
+             (a.XMax - a.XMin) * (a.YMax - a.YMin) + (b.XMax - b.XMin) * (b.YMax - b.YMin) AS both_areas
+      FROM o a JOIN o b ON a.ImageID = b.ImageID AND a.LabelName = b.LabelName
+       AND (a.Source, a.XMin, a.XMax, a.YMin, a.YMax) IS DISTINCT FROM (b.Source, b.XMin, b.XMax, b.YMin, b.YMax))
+SELECT ImageID, LabelName, Source, XMin, XMax, YMin, YMax, count(*) AS doubles, max(shared / (both_areas - shared)) AS overlap
+FROM p WHERE shared / (both_areas - shared) >= 0.5 GROUP BY ALL
+"""

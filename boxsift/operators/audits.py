@@ -124,3 +124,56 @@ def same_pictures(catalog: DataFrame) -> DataFrame:
     pictures = named.groupBy("picture").agg(F.count_distinct("ImageID").alias("images"), F.sort_array(F.collect_set("Subset")).alias("subsets"))
     return (named.select("ImageID", "picture").distinct().join(pictures.where("images > 1 or size(subsets) > 1"), "picture")
             .select("ImageID", "picture", "images", "subsets"))
+
+
+def _cells(low: str, high: str, axis: str) -> Column:
+    """The stretches of one axis in which a side of a box looks for sides like it.
+
+    Stretches are twice to four times as long as the side, and each length is
+    laid out twice, half a stretch apart. Two sides that share half of the
+    longer one start less than half a stretch apart, so one layout has both
+    starts in one stretch.
+    """
+    level = F.floor(F.log2(F.col(high) - F.col(low)))
+    return F.array(*[F.struct((level + up).alias(f"{axis}_level"), F.lit(shift).alias(f"{axis}_shift"),
+                              F.floor(F.col(low) / F.pow(F.lit(2.0), level + up + 1) + shift / 2).alias(f"{axis}_cell"))
+                     for up in (0, 1) for shift in (0, 1)])
+
+
+def _meet_first(low: str, high: str, axis: str) -> Column:
+    """Whether boxes ``a`` and ``b`` share no earlier cell on an axis than this one, so that a pair counts once."""
+    longer = F.greatest(*[F.floor(F.log2(F.col(f"{side}.{high}") - F.col(f"{side}.{low}"))) for side in "ab"])
+    plain = [F.floor(F.col(f"{side}.{low}") / F.pow(F.lit(2.0), longer + 1)) for side in "ab"]
+    return (F.col(f"a.{axis}_level") == longer) & ((F.col(f"a.{axis}_shift") == 0) | (plain[0] != plain[1]))
+
+
+def double_boxes(boxes: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """Boxes of one image and label that lie largely on each other, with ``doubles`` (how many) and the largest ``overlap``.
+
+    The overlap is the shared area divided by the area covered together.
+    Repeated rows count once; boxes with a missing or infinite corner, or
+    without an area, are left out. Boxes meet by size and place, so an image
+    with very many boxes is not compared box by box.
+    """
+    if not 0.5 <= min_overlap <= 1:
+        raise ValueError("min_overlap must be between 0.5 and 1")
+    corners = ["XMin", "XMax", "YMin", "YMax"]
+    columns = ["ImageID", "LabelName", "Source", *corners]
+    sound = (F.col("XMin") < F.col("XMax")) & (F.col("YMin") < F.col("YMax"))
+    for corner in corners:
+        sound &= F.abs(F.col(corner)) < float("inf")
+    own = boxes.select(*columns).where(sound).distinct()
+    company = own.groupBy("ImageID", "LabelName").agg(F.count("*").alias("boxes")).where("boxes > 1").drop("boxes")
+    placed = (own.join(company, ["ImageID", "LabelName"]).select(*columns, F.explode(_cells("XMin", "XMax", "x")).alias("x"))
+              .select(*columns, "x", F.explode(_cells("YMin", "YMax", "y")).alias("y")).select(*columns, "x.*", "y.*"))
+    cell = ["ImageID", "LabelName", *[f"{axis}_{part}" for axis in "xy" for part in ("level", "shift", "cell")]]
+    same_cell = F.lit(True)
+    for name in cell:
+        same_cell &= F.col(f"a.{name}") == F.col(f"b.{name}")
+    other = F.struct(*[f"a.{c}" for c in columns]) != F.struct(*[f"b.{c}" for c in columns])
+    width, height = (F.least(f"a.{axis}Max", f"b.{axis}Max") - F.greatest(f"a.{axis}Min", f"b.{axis}Min") for axis in "XY")
+    shared = F.greatest(width, F.lit(0.0)) * F.greatest(height, F.lit(0.0))
+    area_a, area_b = ((F.col(f"{s}.XMax") - F.col(f"{s}.XMin")) * (F.col(f"{s}.YMax") - F.col(f"{s}.YMin")) for s in "ab")
+    pairs = placed.alias("a").join(placed.alias("b"), same_cell & other & _meet_first("XMin", "XMax", "x") & _meet_first("YMin", "YMax", "y"))
+    return (pairs.select(*[F.col(f"a.{c}").alias(c) for c in columns], (shared / (area_a + area_b - shared)).alias("overlap"))
+            .where(F.col("overlap") >= min_overlap).groupBy(*columns).agg(F.count("*").alias("doubles"), F.max("overlap").alias("overlap")))

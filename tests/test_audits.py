@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import random
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from boxsift.jobs import audits, dataset, progress
 from boxsift.operators import apply as A
-from boxsift.operators.audits import reconcile_ledger, repeated_bodies, same_pictures
+from boxsift.operators.audits import double_boxes, reconcile_ledger, repeated_bodies, same_pictures
 from tests.compare import assert_same_bag
 from tests.conftest import duck_views
 
 CASES = [(getattr(audits, name), getattr(audits, f"{name.upper()}_SQL")) for name in (
-    "category_pairs_boxes", "category_licenses", "repeated_bodies", "reconcile_ledger", "match_boxes_to_images", "export_credits", "rank_columns", "same_pictures")]
+    "category_pairs_boxes", "category_licenses", "repeated_bodies", "reconcile_ledger", "match_boxes_to_images", "export_credits", "rank_columns", "same_pictures", "double_boxes")]
 CASES += [(progress.transfer_report, progress.TRANSFER_REPORT_SQL), (progress.eta_accuracy, progress.ETA_ACCURACY_SQL),
           (dataset.build_dataset_ndata, dataset.BUILD_DATASET_NDATA_SQL), (dataset.extend_dataset, dataset.EXTEND_DATASET_SQL)]
 
@@ -63,3 +66,23 @@ def test_one_picture_through_a_chain_of_shared_urls_and_checksums(spark):
     found = {r["ImageID"]: (r["picture"], r["images"], r["subsets"]) for r in same_pictures(catalog).collect()}
     assert found == {**dict.fromkeys("abcd", ("a", 4, ["test", "train"])), "e": ("e", 1, ["train", "validation"])}
     assert same_pictures(catalog.limit(0)).count() == 0
+
+
+def test_double_boxes_on_a_crowded_image(spark):
+    """Boxes made up for the test: many sizes and places, corners on round numbers, copies, and corners that are no numbers."""
+    rng, rows = random.Random(3), []
+    for i in range(900):
+        unit = rng.choice([0.125, 0.01, 0.001])
+        x, y = (round(rng.uniform(-0.5, 0.5) / unit) * unit for _ in "xy")
+        w, h = (rng.choice([1, 2, 3, 4, rng.uniform(1, 40)]) * unit for _ in "wh")
+        rows.append(("crowd", rng.choice("AB"), rng.choice(["hand", "machine"]), x, x + w, y, y + h))
+    rows += rows[:50] + [(*r[:2], "third", *r[3:]) for r in rows[:50]]
+    rows += [("crowd", "A", "hand", *corners) for corners in [(None, 1.0, 0.0, 1.0), (0.0, float("inf"), 0.0, 1.0), (0.0, float("nan"), 0.0, 1.0), (0.5, 0.5, 0.0, 1.0)]]
+    box_annotations = spark.createDataFrame(rows, "ImageID string, LabelName string, Source string, XMin double, XMax double, YMin double, YMax double")
+    con = duckdb.connect()
+    con.execute("CREATE TABLE box_annotations (ImageID VARCHAR, LabelName VARCHAR, Source VARCHAR, XMin DOUBLE, XMax DOUBLE, YMin DOUBLE, YMax DOUBLE)")
+    con.executemany("INSERT INTO box_annotations VALUES (?, ?, ?, ?, ?, ?, ?)", rows)
+    found = double_boxes(box_annotations)
+    assert found.count() > 200
+    assert_same_bag(found, con, audits.DOUBLE_BOXES_SQL)
+    assert double_boxes(box_annotations.limit(0)).count() == 0
