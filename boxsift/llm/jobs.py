@@ -83,7 +83,7 @@ def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every passage of 50 words or more that occurs again in the documents."""
+    """Every passage of 50 words or more that occurs again in the documents, word by word or as a similar paragraph."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
 
 

@@ -1,8 +1,14 @@
-"""Find long passages that texts have in common, wherever they stand, and remove all but one.
+"""Find long passages that texts have in common, and remove all but one.
 
-Every window of ``min_words`` words is a paragraph. Its MinHash is the smallest
-shingle in it, and the words from there on are its band key; neighbouring
-windows mostly share theirs, so a text has a key per 18 words or so. Equal
+Paragraphs, the lines of a text with ``min_words`` words or more, may differ a
+little. Each has a MinHash signature of its five-word shingles, cut into bands
+that are tuned to the wanted similarity. Paragraphs that agree on a band are
+compared by the Jaccard similarity of their shingles, and similar ones are
+copies of the first.
+
+Equal passages are found wherever they stand, also within unlike paragraphs.
+Every window of ``min_words`` words has a key: the words from its smallest shingle on.
+Neighbouring windows mostly share theirs, so a text has a key per 18 words or so. Equal
 windows have equal keys and stand alike around them. The windows of one key are
 a stretch of text, and a stretch that occurs again whole is a match for all of
 them at once. Only where stretches with the same key differ, one place of each
@@ -20,12 +26,16 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxsift.llm import count_tree
+from boxsift.llm.linking import similar_components
 from boxsift.llm.tables import written
-from boxsift.llm.words import groups_of_texts, mix, windows, word_hashes
+from boxsift.llm.words import groups_of_texts, mix, shingle_sets, windows, word_hashes
 from boxsift.operators.components import connected_components
 
-#: words in a band key, and in a shingle
+#: words in a window's key, and in a shingle
 KEY, SHINGLE = 16, 5
+#: values in a paragraph's signature
+SIGNATURE = 80
 _WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -71,11 +81,94 @@ def stretches(words: np.ndarray, bounds: np.ndarray, min_words: int) -> dict[str
             "band": keys[at[first]].astype(np.int64), "whole": whole.astype(np.int64)}
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+def tuned_bands(percent: int, missed: float = 1e-4) -> tuple[int, int]:
+    """How many bands of how many values a signature has.
+
+    Bands are as long as they can be while two sets right at the wanted
+    similarity agree on none of them with a chance of ``missed`` at most.
+    """
+    fits = [rows for rows in range(1, SIGNATURE + 1) if (1 - (percent / 100) ** rows) ** (SIGNATURE // rows) <= missed]
+    if not fits:
+        raise ValueError(f"signatures of {SIGNATURE} values are too short for similarities of {percent} percent")
+    return SIGNATURE // fits[-1], fits[-1]
+
+
+def paragraphs(texts: list[bytes], min_words: int, bands: int, rows: int) -> dict[str, np.ndarray | list]:
+    """The lines of at least ``min_words`` words.
+
+    ``text``, ``word`` and ``at`` say where one starts, in words and in bytes,
+    ``n_words`` and ``size`` how long it is. ``id`` is a hash of its words,
+    ``keys`` has one for each band of its MinHash signature.
+    """
+    lines = [text.split(b"\n") for text in texts]
+    text = np.repeat(np.arange(len(texts)), [len(own) for own in lines])
+    lines = [line for own in lines for line in own]
+    words, bounds = word_hashes(lines)
+    size = np.array([len(line) for line in lines], np.int64)
+    at, first = np.cumsum(size + 1) - size - 1, np.searchsorted(text, text)
+    chosen = np.flatnonzero(np.diff(bounds) >= min_words)
+    n_words = np.diff(bounds)[chosen]
+    count = n_words - SHINGLE + 1
+    begin = np.cumsum(count) - count
+    step = np.arange(count.sum()) - np.repeat(begin, count)
+    shingles = windows(words, SHINGLE)[np.repeat(bounds[chosen], count) + step] if len(chosen) else np.empty(0, np.uint64)
+    keys = np.zeros((len(chosen), bands), np.uint64)
+    factors = mix(np.arange(2 * bands * rows, dtype=np.uint64)).reshape(bands, rows, 2)
+    for band in range(bands if len(chosen) else 0):
+        for factor, shift in factors[band]:
+            keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(shingles * (factor | np.uint64(1)) + shift, begin))
+    names = np.add.reduceat(mix(shingles + step.astype(np.uint64)), begin) if len(chosen) else shingles
+    return {"text": text[chosen], "word": (bounds[:-1] - bounds[first])[chosen], "n_words": n_words, "at": (at - at[first])[chosen],
+            "size": size[chosen], "id": names.astype(np.int64), "keys": list(keys.astype(np.int64))}
+
+
+def similar_paragraphs(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """``(owner, body, word, n_words, component)`` of the paragraphs that are similar to another one with other words.
+
+    ``rows`` has ``owner``, ``body`` and ``text`` (binary).
+    """
+    bands = tuned_bands(percent)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in groups_of_texts(texts):
+                found = paragraphs(texts[part], min_words, *bands)
+                own = batch[["owner", "body"]].iloc[part].iloc[found.pop("text")].reset_index(drop=True)
+                if len(own):
+                    yield own.assign(**found)
+
+    def to_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in groups_of_texts(texts):
+                yield pd.DataFrame({"id": batch["id"].iloc[part].to_numpy(), "point": [count_tree.point(s) for s in shingle_sets(texts[part])]})
+
+    kind = rows.schema["owner"].dataType.simpleString()
+    found = written(rows.mapInPandas(sign, f"owner {kind}, body long, word int, n_words int, at int, size int, id long, keys array<long>"), "paragraphs")
+    # equal paragraphs are compared once, and only those that agree with another on a band
+    keyed = found.select("id", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
+    ids = written(keyed.join(shared, "key").select("id").distinct(), "paragraphs-to-compare")
+    chosen = written(found.join(ids, "id").dropDuplicates(["id"]).select("id", "body", "at", "size", "keys"), "paragraphs-chosen")
+
+    def bodies(ids: DataFrame) -> DataFrame:
+        wanted = chosen.join(ids, "id").select("id", "body", "at", "size")
+        return rows.join(wanted, "body").select("id", F.expr("substring(text, at + 1, size)").alias("text"))
+
+    points = bodies(ids).dropDuplicates(["id"]).mapInPandas(to_points, "id long, point binary")
+    items = written(chosen.select("id", "keys").join(points, "id"), "paragraph-points")
+    return found.join(similar_components(items, bodies, percent), "id").select("owner", "body", "word", "n_words", "component")
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, percent: int = 80) -> DataFrame:
     """``(key, body, first_word, n_words, component, removed)``: every passage that occurs again.
 
-    A passage is a run of at least ``min_words`` equal words (split at ASCII
-    white space) in two places, in one text or in several. ``component`` names
+    A passage is a paragraph (a line of at least ``min_words`` words) whose
+    five-word shingles have a Jaccard similarity of ``percent`` or more with
+    another's, or a run of at least ``min_words`` equal words (split at ASCII
+    white space) in two places, in one text or in several; passages that
+    touch are one. ``component`` names
     passages that are linked; of each, the place first by key stays and the
     others are ``removed``. Texts without such a passage, null and empty ones
     included, have no row. ``body`` is the hash of key and text, to tell rows
@@ -138,7 +231,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     apart = F.coalesce(F.lag("to").over(side_by_side) < F.col("from"), F.lit(True)).cast("int")
     pieces = (matched.repartition("body").withColumn("apart", apart).withColumn("piece", F.sum("apart").over(side_by_side))
               .groupBy("body", "first_body", "shift", "piece").agg(F.min("from").alias("from"), F.max("to").alias("to"))
-              .withColumn("removed", (F.col("body") != F.col("first_body")) | (F.col("shift") != 0)))
+              .select("body", "first_body", "shift", "from", "to"))
+    similar = written(similar_paragraphs(rows, min_words, percent), "similar-paragraphs")
+    heads = similar.groupBy("component").agg(F.min(place).alias("first"))
+    pieces = pieces.union(similar.join(heads, "component").select(
+        "body", F.col("first.body").alias("first_body"), (F.col("word") - F.col("first.word")).alias("shift"), "word", F.col("word") + F.col("n_words")))
+    pieces = pieces.withColumn("removed", (F.col("body") != F.col("first_body")) | (F.col("shift") != 0))
     in_order = Window.partitionBy("body", "removed").orderBy("from", "to")
     reached = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (pieces.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("from")).cast("int"))
