@@ -35,3 +35,11 @@ def test_records_are_counted_in_files_with_spaces_in_their_names(spark, tmp_path
     (tmp_path / "two words.txt").write_text("a\nb\n")
     counts = {r["file_path"].rsplit("/", 1)[1]: r["records"] for r in count_records(spark, str(tmp_path)).collect()}
     assert counts == {"two words.txt": 2}
+
+
+def test_many_small_files_are_counted_once_by_few_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.txt").write_text("a\nb\n")
+    counts = count_records(spark, str(tmp_path))
+    assert len(counts.inputFiles()) < 300  # the counts are a table, the text files are not opened again
+    assert [r["records"] for r in counts.collect()] == [2] * 300
