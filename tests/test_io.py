@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from boxsift.sources.records import count_records
+from boxsift.sources.records import count_records, read_records
 from boxsift.jobs import io as J
 from tests.compare import assert_same_bag
 from tests.conftest import duck_views
@@ -43,3 +43,12 @@ def test_many_small_files_are_counted_once_by_few_tasks(spark, tmp_path):
     counts = count_records(spark, str(tmp_path))
     assert len(counts.inputFiles()) < 300  # the counts are a table, the text files are not opened again
     assert [r["records"] for r in counts.collect()] == [2] * 300
+
+
+def test_many_small_files_are_read_once_by_few_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.txt").write_text(f"first {i}\nsecond")
+    found = read_records(spark, str(tmp_path))
+    assert len(found.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism  # a part per task that read files
+    rows = {(r["file_path"].rsplit("/", 1)[1], r["record_no"], r["record"]) for r in found.collect()}
+    assert rows == {(f"{i}.txt", n, text) for i in range(300) for n, text in enumerate([f"first {i}", "second"])}
