@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage in one place only.
+    """Leave each long passage in one place only, and of similar paragraphs the first.
 
     A document of which nothing is left goes; ``n_chars`` is counted anew.
     Texts without such a passage, null and empty ones included, stay as they are.

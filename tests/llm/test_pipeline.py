@@ -60,6 +60,14 @@ def test_passages(spark, texts):
     assert all(rows[i]["text"] == before[i] for i in before if i not in (0, 50, 51, 61))
 
 
+def test_a_paragraph_with_a_few_other_words_stays_once(spark):
+    words = [f"word{n}" for n in range(147)]
+    edited = [f"other{n}" if n % 49 == 24 else word for n, word in enumerate(words)]
+    docs = table(spark, [(i, f"top {i}\n{' '.join(own)}", "en", "a") for i, own in enumerate([words, edited])])
+    found = {r["doc_id"]: r["text"].split() for r in kept(corpus_pipeline.cut_repeated_passages, spark, docs)}
+    assert found == {0: ["top", "0", *words], 1: ["top", "1"]}
+
+
 def test_mix(spark, texts):
     rows = kept(corpus_pipeline.mix_sources, spark, table(spark, texts))
     times = {i: sum(r["doc_id"] == i for r in rows) for i in range(1, 63)}
