@@ -86,6 +86,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
             found = [row for i in range(0, len(batch), 256) for row in model.classify(batch[i:i + 256])]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
+    # else a filter on the result is pushed below and every text is classified twice
+    predict = predict.asNondeterministic()
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
     names = [F.col(f"`{c}`") for c in kept]
     found = docs.select(*names, predict(F.col(text)).alias("found"))

@@ -280,6 +280,8 @@ def remove_passages(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", t
             out.append(body)
         return pd.Series(out)
 
+    # else the filter on what is left is pushed below and every text is cut twice
+    cut = cut.asNondeterministic()
     names = [F.col(f"`{c}`") for c in docs.columns]
     joined = docs.withColumn("cut_body", F.xxhash64(F.col(key), F.col(text))).join(spans, "cut_body", "left")
     cleaned = joined.withColumn(text, F.when(F.col("cut_spans").isNull(), F.col(text)).otherwise(cut(F.col(text), F.col("cut_spans"))))

@@ -68,6 +68,12 @@ def test_a_paragraph_with_a_few_other_words_stays_once(spark):
     assert found == {0: ["top", "0", *words], 1: ["top", "1"]}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages])
+def test_a_filter_on_the_result_does_not_repeat_the_work_on_texts(spark, texts, stage):
+    plan = stage(spark, table(spark, texts), "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_mix(spark, texts):
     rows = kept(corpus_pipeline.mix_sources, spark, table(spark, texts))
     times = {i: sum(r["doc_id"] == i for r in rows) for i in range(1, 63)}
