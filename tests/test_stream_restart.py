@@ -97,3 +97,13 @@ def test_ledger_upserts_survive_a_restart(spark, sf_small, tmp_path):
     want = L.merge_ledger(rows)
     cols = want.columns
     assert bag([tuple(r) for r in got.select(*cols).collect()]) == bag([tuple(r) for r in want.collect()])
+
+
+def test_a_batch_saves_only_the_changes_of_its_state(spark, sf_small, tmp_path):
+    log = spark.read.parquet(f"{sf_small}/progress_log.parquet")
+    log.write.parquet(str(tmp_path / "in"))
+    before = {key: spark.conf.get(key, None) for key in progress_stream.STATE_STORE}
+    stream = spark.readStream.schema(log.schema).parquet(str(tmp_path / "in"))
+    progress_stream.run_to_table(progress_stream.task_sessions(stream), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert list((tmp_path / "ckpt/state").rglob("*.changelog"))
+    assert {key: spark.conf.get(key, None) for key in progress_stream.STATE_STORE} == before
