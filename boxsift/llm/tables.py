@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from boxsift.tables import written
+from boxsift.tables import written, written_after
 
 
 def replacing(df: DataFrame, columns: dict) -> DataFrame:
@@ -14,4 +14,4 @@ def replacing(df: DataFrame, columns: dict) -> DataFrame:
     return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
 
 
-__all__ = ["replacing", "written"]
+__all__ = ["replacing", "written", "written_after"]

@@ -7,12 +7,13 @@ writes every stage's result and reads it back for the next.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxsift.llm import jobs, language, mixing, near_copies, passages, subwords
-from boxsift.llm.tables import written
+from boxsift.llm.tables import written_after
 from boxsift.tables import read_table
 
 
@@ -32,11 +33,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows that repeat id and text one stays. Documents without words, null
     ones included, are like no other and stay.
     """
-    groups = near_copies.group_near_copies(docs)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "body")).alias("first")) \
-        .select(F.col("first.body").alias("kept_body"))
-    alone = groups.where("component_id is null or n_shingles = 0").select(F.col("body").alias("kept_body"))
-    kept = written(kept.union(alone).distinct(), "kept")
+    def find() -> DataFrame:
+        groups = near_copies.group_near_copies(docs)
+        first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "body")).alias("first"))
+        alone = groups.where("component_id is null or n_shingles = 0").select(F.col("body").alias("kept_body"))
+        return first.select(F.col("first.body").alias("kept_body")).union(alone).distinct()
+
+    kept = written_after(find, "kept")
     packed = _packed(docs, "doc_id", "text").withColumn("kept_body", F.xxhash64("doc_id", "text"))
     return _unpacked(packed.join(kept, "kept_body").dropDuplicates(["kept_body"]), docs, "doc_id", "text")
 
@@ -47,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document of which nothing is left goes; ``n_chars`` is counted anew.
     Texts without such a passage, null and empty ones included, stay as they are.
     """
-    repeated = written(passages.repeated_passages(docs), "repeated")
+    repeated = written_after(lambda: passages.repeated_passages(docs), "repeated")
     cut = passages.remove_passages(_packed(docs, "doc_id", "text"), repeated)
     return _unpacked(cut, docs, "doc_id", "text", n_chars=F.length("text").cast("long"))
 
@@ -98,5 +101,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = written_after(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

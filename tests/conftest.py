@@ -26,6 +26,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.local.dir", tempfile.mkdtemp(prefix="boxsift-test-local-"))
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
